@@ -37,12 +37,12 @@ def _parsed_columns() -> str:
     return ",\n    ".join(out)
 
 
-def _hhmm(col: str) -> str:
+def hhmm_sql(col: str) -> str:
     return (f"CASE length({col}) WHEN 3 THEN '0' || substr({col}, 1, 1) || ':' || substr({col}, 2, 2) "
             f"WHEN 4 THEN substr({col}, 1, 2) || ':' || substr({col}, 3, 2) END")
 
 
-def _valid(col: str) -> str:
+def valid_clock_sql(col: str) -> str:
     return (f"{col} IS NOT NULL AND TRY_CAST(split_part({col}, ':', 1) AS INTEGER) < 24 "
             f"AND TRY_CAST(split_part({col}, ':', 2) AS INTEGER) < 60")
 
@@ -59,8 +59,8 @@ ENRICHED_CTE = f"""parsed AS (
 dated AS (
   SELECT *,
     TRY_CAST(printf('%04d-%02d-%02d', Year, Month, DayofMonth) AS DATE) AS FlightDate,
-    {_hhmm('DepTime')} AS DepTimeFormatted,
-    {_hhmm('ArrTime')} AS ArrTimeFormatted
+    {hhmm_sql('DepTime')} AS DepTimeFormatted,
+    {hhmm_sql('ArrTime')} AS ArrTimeFormatted
   FROM parsed
 ),
 enriched AS (
@@ -88,7 +88,7 @@ stg AS (
     CASE WHEN DepDelay > 0 AND ArrDelay > 0 THEN 'ddad' WHEN DepDelay > 0 THEN 'dd'
          WHEN ArrDelay > 0 THEN 'ad' ELSE 'nd' END AS delay_status
   FROM enriched
-  WHERE {_valid('DepTimeFormatted')} AND {_valid('ArrTimeFormatted')}
+  WHERE {valid_clock_sql('DepTimeFormatted')} AND {valid_clock_sql('ArrTimeFormatted')}
 )"""
 
 CORE_CTE = STG_CTE + """,

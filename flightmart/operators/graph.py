@@ -1,11 +1,14 @@
 """Stationary importance (PageRank) of the nodes of a weighted directed graph.
 
-The iteration is a join of the edge table with the current scores followed by
-an aggregation per target node, so every step is a distributed Spark stage.
-It uses the leaky form x <- d * P^T x + 1/N, with no per-step global sum: for
-uniform teleport, with the mass of nodes without outgoing edges spread
-uniformly, the PageRank vector is exactly x / sum(x) at the fixed point.
-Lineage is cut with reliable checkpoints in the session's checkpoint folder.
+The iteration uses the leaky form ``x <- d * P^T x + 1/N``, which needs no
+global sum per step: with uniform teleport, and the mass of nodes without
+outgoing edges spread uniformly, the PageRank vector is exactly ``x / sum(x)``
+at the fixed point.  The normalised edge table is hash-partitioned by target
+and cached once; each step broadcasts the current scores (one value per node,
+bounded by the node count, checked before broadcasting) into a join with the
+edges and sums per target inside the existing partitions, so a step shuffles
+no edge.  Lineage is cut with reliable checkpoints in the session's
+checkpoint folder after every block of steps.
 """
 
 from __future__ import annotations
@@ -13,51 +16,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightmart.operators.joins import DEFAULT_BROADCAST_ROWS
 from flightmart.session import checkpoint_dir
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str | None = "weight",
-             damping: float = 0.85, tol: float = 1e-12, max_iter: int = 500, check_every: int = 10) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-9, max_iter: int = 1000, check_every: int = 10,
+             num_partitions: int | None = None) -> DataFrame:
     """Scores per node (``node``, ``score``) summing to 1.
 
     Nodes are all values seen as source or target.  Edge weights are summed per
     (src, dst) pair and normalised by each source's total.  Iteration stops when
-    the largest relative change over a block of steps falls below ``tol``.
+    the largest relative change of a score over one step falls below ``tol``
+    (the remaining error is then below about ``tol * d / (1 - d)``).
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     pairs = edges.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(F.sum(w).alias("w"))
     out_weight = pairs.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = pairs.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    links = links.checkpoint()
+    links = (
+        pairs.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .checkpoint()
+        .repartition(parts, "dst")
+        .cache()
+    )
     nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
     teleport = 1.0 / n
+    small = n <= DEFAULT_BROADCAST_ROWS
 
-    scores = nodes.select("node", F.lit(teleport).alias("x"))
+    def step(x: DataFrame | None) -> DataFrame:
+        if x is None:
+            contrib = links.select("dst", F.col("p") * F.lit(teleport))
+        else:
+            xs = x.select(F.col("node").alias("src"), "x")
+            joined = links.join(F.broadcast(xs) if small else xs, "src", "left")
+            contrib = joined.select("dst", F.col("p") * F.coalesce(F.col("x"), F.lit(teleport)))
+        inflow = contrib.toDF("dst", "c").groupBy("dst").agg(F.sum("c").alias("inflow"))
+        return inflow.select(F.col("dst").alias("node"), (F.lit(damping) * F.col("inflow") + F.lit(teleport)).alias("x"))
+
+    x = None
     done = 0
     while done < max_iter:
-        previous = scores
-        current = scores
+        previous = x
         for _ in range(check_every):
-            inflow = (
-                links.join(current.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("x")).alias("inflow"))
-            )
-            current = nodes.join(inflow, "node", "left").select(
-                "node", (F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(teleport)).alias("x"))
-        current = current.checkpoint()
+            x = step(x)
+        x = x.checkpoint()
         done += check_every
-        change = (
-            current.join(previous.withColumnRenamed("x", "x_prev"), "node")
-            .agg(F.max(F.abs(F.col("x") - F.col("x_prev")) / F.col("x")).alias("c")).first()["c"]
-        )
-        scores = current
-        if change is not None and change < tol:
-            break
-    total = scores.agg(F.sum("x").alias("t")).first()["t"]
-    return scores.select("node", (F.col("x") / F.lit(total)).alias("score"))
+        if previous is not None:
+            change = (
+                x.join(previous.withColumnRenamed("x", "x_prev"), "node")
+                .agg(F.max(F.abs(F.col("x") - F.col("x_prev")) / F.col("x")).alias("c")).first()["c"]
+            )
+            # ``change`` spans ``check_every`` steps; compare its per-step share.
+            if change is None or change / check_every < tol:
+                break
+    links.unpersist()
+    # Nodes without incoming edges keep the teleport value.
+    full = nodes.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.lit(teleport)).alias("x"))
+    full = full.checkpoint()
+    total = full.agg(F.sum("x").alias("t")).first()["t"]
+    return full.select("node", (F.col("x") / F.lit(total)).alias("score"))

@@ -17,9 +17,15 @@ from flightmart.plans.flights import drop_unused_columns
 from flightmart.schemas import RAW_SCHEMA, STAGED_COLUMNS
 
 
-def staged_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of arriving raw flight rows (Parquet files), staged to 19 columns + file_year."""
+def staged_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                  base_path: str | None = None) -> DataFrame:
+    """Streaming DataFrame of arriving raw flight rows (Parquet files), staged to 19 columns + file_year.
+
+    ``source`` is the landing folder, or a glob of files inside ``base_path``.
+    """
     reader = spark.readStream.schema(RAW_SCHEMA)
+    if base_path:
+        reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.parquet(source)
@@ -28,10 +34,10 @@ def staged_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 def start_stream_stage_flights(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                                available_now: bool = True, processing_time: str | None = None,
-                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+                               max_files_per_trigger: int | None = None, base_path: str | None = None) -> StreamingQuery:
     """Start the staging stream; ``available_now`` processes what has arrived and stops."""
     writer = (
-        staged_stream(spark, source, max_files_per_trigger)
+        staged_stream(spark, source, max_files_per_trigger, base_path)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -44,9 +50,10 @@ def start_stream_stage_flights(spark: SparkSession, source: str, out_dir: str, c
     return writer.start(out_dir)
 
 
-def stream_stage_flights(spark: SparkSession, source: str, out_dir: str, checkpoint: str) -> DataFrame:
+def stream_stage_flights(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                         base_path: str | None = None) -> DataFrame:
     """Run the staging stream over everything that has arrived, then return the staged store."""
-    query = start_stream_stage_flights(spark, source, out_dir, checkpoint, available_now=True)
+    query = start_stream_stage_flights(spark, source, out_dir, checkpoint, available_now=True, base_path=base_path)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
