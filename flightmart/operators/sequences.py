@@ -19,14 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def with_neighbor(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], value: str,
                   out: str, direction: str = "next", bucket: Column | None = None) -> DataFrame:
     """Add column ``out``: ``value`` of the next (or previous) row in order within the partition.
@@ -54,9 +46,16 @@ def with_neighbor(df: DataFrame, partition_by: Sequence[str], order_by: Sequence
     pick = F.min_by(F.col(value), order_key) if direction == "next" else F.max_by(F.col(value), order_key)
     edges = rows.groupBy(*parts, b).agg(pick.alias("__seq_pick"))
     wb = Window.partitionBy(*parts).orderBy(b)
-    edges = edges.select(*parts, b, shift(F.col("__seq_pick")).over(wb).alias(far))
+    keys = parts + [b]
+    renamed = [f"__seq_key{i}" for i in range(len(keys))]
+    edges = edges.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)],
+                         shift(F.col("__seq_pick")).over(wb).alias(far))
 
-    joined = rows.join(edges, _null_safe_on(rows, edges, parts + [b]), "left")
-    keep = [rows[c] for c in rows.columns if c not in (out, edge)]
+    cond = None
+    for k, r in zip(keys, renamed):
+        c = rows[k].eqNullSafe(edges[r])
+        cond = c if cond is None else cond & c
+    joined = rows.join(edges, cond, "left")
+    keep = [rows[c] for c in rows.columns if c not in (out, edge, b)]
     filled = F.when(rows[edge], edges[far]).otherwise(rows[out]).alias(out)
-    return joined.select(*keep, filled).drop(b)
+    return joined.select(*keep, filled)
