@@ -6,6 +6,7 @@ what it stored, read back from storage.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,9 @@ def stream_stage_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     The stream's progress and output live under the warehouse, so running the
     job again resumes from the recorded progress and adds nothing twice.
     """
-    root = common.job_dir(spark, "stream_stage_flights")
+    # Progress belongs to one source, so each source folder gets its own store and progress.
+    source_key = hashlib.md5(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    root = os.path.join(common.job_dir(spark, "stream_stage_flights"), source_key)
     # A glob naming exactly the flight_records file: a file stream reads folders or globs.
     source = os.path.join(tables_dir, "flight_record[s].parquet")
     return run_staging_stream(spark, source, os.path.join(root, "staged"), os.path.join(root, "_progress"),
