@@ -24,13 +24,12 @@ def clean_text(c: ColumnOrName) -> Column:
 
     'NA', '' and text made only of spaces become NULL; a trailing '.0' (left by
     files exported with floats) is dropped; any other text is kept byte for byte.
+    The input is referenced only a few times so that nested uses stay small
+    after Catalyst inlines them (for instance into a pushed-down filter).
     """
     c = _col(c)
-    return (
-        F.when(c.isNull() | (c == F.lit(MISSING_TEXT)) | (F.trim(c) == F.lit("")), F.lit(None).cast("string"))
-        .when(c.endswith(".0"), c.substr(F.lit(1), F.length(c) - 2))
-        .otherwise(c)
-    )
+    without_zero = F.when(c.endswith(".0"), c.substr(F.lit(1), F.length(c) - 2)).otherwise(c)
+    return F.when(~((c == F.lit(MISSING_TEXT)) | (F.trim(c) == F.lit(""))), without_zero)
 
 
 def parse_number(c: ColumnOrName, data_type: str = "double") -> Column:
@@ -40,7 +39,7 @@ def parse_number(c: ColumnOrName, data_type: str = "double") -> Column:
 
 def flight_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """Date from three integers; NULL when any part is NULL or the day does not exist."""
-    return F.try_to_date(F.format_string("%04d-%02d-%02d", _col(year), _col(month), _col(day)), "yyyy-MM-dd")
+    return F.try_make_timestamp_ntz(_col(year), _col(month), _col(day), F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
 def format_hhmm(c: ColumnOrName) -> Column:
@@ -48,13 +47,27 @@ def format_hhmm(c: ColumnOrName) -> Column:
 
     Three characters 'hmm' give '0h:mm', four characters 'hhmm' give 'hh:mm';
     any other length gives NULL.  No range check: '2400' gives '24:00'.
+    The text is bound once (one-element array) so an inlined input is
+    evaluated once.
     """
-    c = _col(c)
-    n = F.length(c)
-    return (
-        F.when(n == 3, F.concat(F.lit("0"), c.substr(1, 1), F.lit(":"), c.substr(2, 2)))
-        .when(n == 4, F.concat(c.substr(1, 2), F.lit(":"), c.substr(3, 2)))
-    )
+    def fmt(t: Column) -> Column:
+        padded = F.lpad(t, 4, "0")
+        return F.when(F.length(t).isin(3, 4), F.concat_ws(":", padded.substr(1, 2), padded.substr(3, 2)))
+
+    return F.transform(F.array(_col(c)), fmt)[0]
+
+
+def clock_parts_valid(raw_clock: ColumnOrName) -> Column:
+    """Whether unpadded clock text formats to a valid 'hh:mm' (hour < 24, minute < 60).
+
+    Equal to ``valid_clock(format_hhmm(raw_clock))`` but written on the
+    unformatted text, so the expression stays small when it is pushed down.
+    NULL (not kept by a filter) when a part is not an integer.
+    """
+    c = _col(raw_clock)
+    padded = F.lpad(c, 4, "0")
+    return F.length(c).isin(3, 4) & (padded.substr(1, 2).try_cast("int") < 24) & (
+        padded.substr(3, 2).try_cast("int") < 60)
 
 
 def flight_month(date: ColumnOrName) -> Column:
@@ -63,22 +76,26 @@ def flight_month(date: ColumnOrName) -> Column:
 
 
 def clock_hour(hh_mm: ColumnOrName) -> Column:
-    """Hour part of 'hh:mm' text as an integer; NULL when not an integer."""
-    return F.split_part(_col(hh_mm), F.lit(":"), F.lit(1)).try_cast("int")
+    """Hour part of 'hh:mm' text (before the first ':') as an integer; NULL when not an integer."""
+    c = _col(hh_mm)
+    return F.when(F.instr(c, ":") > 0, F.substring_index(c, ":", 1)).try_cast("int")
 
 
 def clock_minute(hh_mm: ColumnOrName) -> Column:
-    """Minute part of 'hh:mm' text as an integer; NULL when not an integer."""
-    return F.split_part(_col(hh_mm), F.lit(":"), F.lit(2)).try_cast("int")
+    """Minute part of 'hh:mm' text (between the first and a second ':') as an integer; NULL when not."""
+    c = _col(hh_mm)
+    return F.when(F.instr(c, ":") > 0, F.substring_index(F.substring_index(c, ":", 2), ":", -1)).try_cast("int")
 
 
 def valid_clock(hh_mm: ColumnOrName) -> Column:
-    """True when the text is non-NULL with an integer hour below 24 and minute below 60.
+    """True when 'hh:mm' text has an integer hour below 24 and minute below 60.
 
-    Evaluates to NULL (not kept by a filter) when a part is not an integer.
+    NULL text, or a part that is not an integer, gives NULL (not kept by a
+    filter).  The text is bound once through a one-element array, so when
+    Catalyst inlines a derived clock column into a pushed-down filter the
+    derivation is evaluated once, not once per part.
     """
-    c = _col(hh_mm)
-    return c.isNotNull() & (clock_hour(c) < 24) & (clock_minute(c) < 60)
+    return F.exists(F.array(_col(hh_mm)), lambda c: (clock_hour(c) < 24) & (clock_minute(c) < 60))
 
 
 def local_datetime(date: ColumnOrName, hh_mm: ColumnOrName) -> Column:

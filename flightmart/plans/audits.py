@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions import clean_text, format_hhmm, valid_clock
+from flightmart.functions import clean_text, clock_parts_valid
 from flightmart.operators.joins import checked_broadcast
 from flightmart.schemas import RAW_COLUMNS
 
@@ -30,7 +30,7 @@ def _with_load_matches(raw: DataFrame, carrier_codes: DataFrame, airport_codes:
         *RAW_COLUMNS,
         clean_text("UniqueCarrier").alias("__uc"), clean_text("Origin").alias("__o"), clean_text("Dest").alias("__d"),
         F.coalesce(
-            valid_clock(format_hhmm(clean_text("DepTime"))) & valid_clock(format_hhmm(clean_text("ArrTime"))),
+            clock_parts_valid(clean_text("DepTime")) & clock_parts_valid(clean_text("ArrTime")),
             F.lit(False),
         ).alias("__time_ok"),
     )

@@ -21,6 +21,21 @@ def read_parquet_table(spark: SparkSession, tables_dir: str, name: str) -> DataF
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it arrives in fewer splits than slots.
+
+    A small table stored as one Parquet row group is read by a single task, and
+    every narrow step after it would stay on that task.  Such inputs are
+    redistributed round-robin (a bounded shuffle, only needed columns are
+    moved); inputs with at least as many splits as slots, the normal case for
+    large tables, are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_flights_csv(spark: SparkSession, paths: str | list[str], columns: Iterable[str] = STAGED_COLUMNS) -> DataFrame:
     """Read headered yearly flight CSV files.
 
