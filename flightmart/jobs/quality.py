@@ -16,6 +16,7 @@ from flightmart.operators.joins import checked_broadcast
 from flightmart.plans import marts
 from flightmart.plans.flights import valid_times
 from flightmart.functions import local_datetime
+from flightmart.session import checkpoint_dir
 
 
 def check_equal_rowcount(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,8 +173,14 @@ def tail_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_mutually_exclusive_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flights of one aircraft whose airborne intervals overlap or are empty."""
-    rotations = tail_rotations(spark, tables_dir)
+    """Flights of one aircraft whose airborne intervals overlap or are empty.
+
+    The three-column rotation table feeds both the bucketed window and its
+    bucket-edge table, so it is checkpointed once (reliable, in the session's
+    checkpoint folder) instead of being derived from the raw records twice.
+    """
+    checkpoint_dir(spark)
+    rotations = tail_rotations(spark, tables_dir).checkpoint()
     return checks.mutually_exclusive_ranges(
         rotations, "lower_bound", "upper_bound", partition_by=["TailNum"], gaps="allowed",
         zero_length_range_allowed=False, bucket=F.date_trunc("month", F.col("lower_bound")))
