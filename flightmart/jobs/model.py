@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightmart.functions.keys import NULL_KEY_TEXT
 from flightmart.jobs import common
 from flightmart.jobs.sqlparts import with_core, with_enriched, with_stg
 from flightmart.plans import flights as model
@@ -38,10 +39,10 @@ def stg_flights_date_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.stg_flights_date_parts(common.flights_data(spark, tables_dir))
 
 
-STG_FLIGHTS_DATE_PARTS_SQL = with_enriched("""SELECT
-  md5(concat_ws('-', coalesce(CAST(FlightDate AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
-    coalesce(CAST(FlightNum AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
-    coalesce(Origin, '_dbt_utils_surrogate_key_null_'))) AS id,
+STG_FLIGHTS_DATE_PARTS_SQL = with_enriched(f"""SELECT
+  md5(concat_ws('-', coalesce(CAST(FlightDate AS VARCHAR), '{NULL_KEY_TEXT}'),
+    coalesce(CAST(FlightNum AS VARCHAR), '{NULL_KEY_TEXT}'),
+    coalesce(Origin, '{NULL_KEY_TEXT}'))) AS id,
   FlightDate AS flight_date,
   CAST(year(FlightDate) AS INTEGER) AS flight_year,
   CAST(month(FlightDate) AS INTEGER) AS flight_month,

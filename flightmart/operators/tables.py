@@ -141,7 +141,7 @@ def get_column_values(df: DataFrame, column: str, order_by: str = "count", max_r
 
 def union_relations(relations: Sequence[tuple[str, DataFrame]], column_override: dict[str, str] | None = None,
                     include: Iterable[str] = (), exclude: Iterable[str] = (),
-                    source_column_name: str | None = "_dbt_source_relation",
+                    source_column_name: str | None = "source_relation",
                     where: Column | str | None = None) -> DataFrame:
     """UNION ALL over the superset of columns, in first-seen order, filling gaps with NULL.
 
@@ -213,7 +213,7 @@ def relations_by_pattern(spark: SparkSession, schema_pattern: str, table_pattern
 
 
 def union_by_pattern(spark: SparkSession, schema_pattern: str, table_pattern: str, exclude: str = "",
-                     source_column_name: str = "_dbt_source_relation") -> DataFrame:
+                     source_column_name: str = "source_relation") -> DataFrame:
     """Union of every catalogued table matching the patterns, labelled with its full name."""
     relations = relations_by_pattern(spark, schema_pattern, table_pattern, exclude)
     if not relations:
