@@ -90,3 +90,19 @@ def test_generate_series_and_date_spine(spark):
     assert [r[0] for r in months] == [dt.date(2023, 1, 31), dt.date(2023, 2, 28)] or len(months) == 2
     with pytest.raises(ValueError):
         tables.date_spine(spark, "day", "2023-01-02", "2023-01-01")
+
+
+def test_deduplicate_flight_records_on_repeated_rows(spark, odd_dir):
+    import pandas as pd
+
+    from flightmart.jobs.tables import FLIGHT_IDENTITY, deduplicate_flight_records
+
+    raw = pd.read_parquet(f"{odd_dir}/flight_records.parquet")
+    out = deduplicate_flight_records(spark, odd_dir).toPandas()
+    key = raw[FLIGHT_IDENTITY].astype(str).agg("|".join, axis=1)
+    latest = raw.assign(_k=key).groupby("_k")["file_year"].max()
+    got_key = out[FLIGHT_IDENTITY].astype(str).agg("|".join, axis=1)
+    assert len(out) == key.nunique() and got_key.is_unique
+    assert (out["file_year"].values == latest.loc[got_key].values).all()
+    whole = set(map(tuple, raw.astype(str).values))
+    assert all(tuple(r) in whole for r in out[list(raw.columns)].astype(str).values)
