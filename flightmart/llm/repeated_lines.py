@@ -61,7 +61,9 @@ def remove_repeated_passages(documents: DataFrame, least: int = LEAST) -> DataFr
     # Only documents with something to remove are cut again.
     parts = with_chunks(rows.select(F.struct(*documents.columns).alias("row"), "spans", F.when(F.col("spans").isNotNull(), F.col("text")).alias("text")))
     kept = F.filter("chunks", lambda c, i: ~F.exists("spans", lambda s: (i >= s.first) & (i <= s.last)))
-    rows = parts.withColumn("left", F.array_join(F.transform(kept, lambda c: c.text), "")).select("row.*", "spans", "left").withColumn(
+    # A generator's output, so that a caller's filter on the text is not moved below it and computed for each line.
+    left = F.explode_outer(F.array(F.array_join(F.transform(kept, lambda c: c.text), "")))
+    rows = parts.select("row", "spans", left.alias("left")).select("row.*", "spans", "left").withColumn(
         "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.col("left")))
     if "n_chars" in documents.columns:
         rows = rows.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
