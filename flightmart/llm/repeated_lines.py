@@ -15,6 +15,8 @@ from flightmart.llm.common import stored, table
 
 #: A run of repeated chunks is removed from this many characters on (about 25 words), and only if it has several lines.
 LEAST = 150
+#: Marks line ends while a text is cut, which is far faster than a pattern; where it stands in a text already, a line ends too.
+CUT = "\x01"
 #: Of this many lines all but one start a chunk.
 SPARSE = 4
 
@@ -24,7 +26,10 @@ def with_chunks(texts: DataFrame) -> DataFrame:
 
     Each step is a column of its own, so that no step is computed again for each line.
     """
-    return texts.withColumn("line", F.split("text", r"(?<=\n)|(?<=[.,;:!?])(?= )")).withColumn(
+    marked = F.replace(F.col("text"), F.lit("\n"), F.lit("\n" + CUT))
+    for mark in ".,;:!?":
+        marked = F.replace(marked, F.lit(mark + " "), F.lit(mark + CUT + " "))
+    return texts.withColumn("line", F.split(marked, CUT)).withColumn(
         "line_hash", F.transform("line", lambda line: F.xxhash64(F.trim(line)))).withColumn(
         "rolled", F.zip_with("line_hash", F.slice("line_hash", F.lit(2), F.size("line_hash")), lambda a, b: F.xxhash64(a, b))).withColumn(
         "start", F.filter(F.transform("rolled", lambda h, i: F.when((i == 0) | (F.pmod(h, F.lit(SPARSE)) != 0), i)), lambda i: i.isNotNull())).withColumn(
@@ -38,9 +43,11 @@ def repeated_passages(documents: DataFrame, least: int = LEAST) -> DataFrame:
     # The outer form keeps the optimiser from adding a filter on the array, which would compute every step anew for each line.
     cut = with_chunks(documents).select("id", F.posexplode_outer("chunks").alias("place", "chunk")).select(
         "id", "place", "chunk.text", "chunk.lines", F.xxhash64(F.trim("chunk.text")).alias("hash"))
-    repeated = stored(cut.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("id", "place")).alias("first")).filter("n > 1").drop("n"), "repeated")
+    # Id and place as one number, whose minimum hash aggregation can hold.
+    position = F.col("id").cast("decimal(20,0)") * F.lit(10**9).cast("decimal(10,0)") + F.col("place")
+    repeated = stored(cut.groupBy("hash").agg(F.count("*").alias("n"), F.min(position).alias("first")).filter("n > 1").drop("n"), "repeated")
     found = stored(cut.join(repeated, "hash"), "occurrences")
-    is_first = F.struct("id", "place") == F.col("first")
+    is_first = position == F.col("first")
     firsts = found.filter(is_first).select("hash", F.trim("text").alias("known")).dropDuplicates(["hash"])
     later = found.filter(~is_first).join(firsts, "hash").filter(F.trim("text") == F.col("known"))
     in_order = Window.partitionBy("id").orderBy("place")
@@ -53,7 +60,8 @@ def remove_repeated_passages(documents: DataFrame, least: int = LEAST) -> DataFr
     """The documents with the same columns; of every repeated passage only the first occurrence, by doc_id and place, remains.
 
     Text and n_chars (if there is one) change where something was removed; all other values and all rows stay.  Null and empty texts stay as they
-    are.  Rows that share a doc_id are cut by the same chunk numbers if they are equal; rows without an id are left alone.
+    are.  U+0001 is lost from texts that are cut.
+    Rows that share a doc_id are cut by the same chunk numbers if they are equal; rows without an id are left alone.
     """
     texts = documents.filter("doc_id is not null and text is not null").select(F.col("doc_id").alias("id"), "text")
     spans = repeated_passages(texts, least).withColumnRenamed("id", "cut_id")
