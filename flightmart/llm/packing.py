@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightmart.llm.common import numbered, table
+from flightmart.llm.common import numbered, stored, table
 from flightmart.llm.sharding import best_fit_decreasing
 
 SEQUENCE = 2048
@@ -182,7 +182,8 @@ def pack_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     Repeated rows are documents of their own; an empty table gives no rows.
     """
     pieces = tokenized_pieces(documents, tokenizer).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(pieces, ["doc_id", "start"])
+    # Stored first, as sorting by range reads its input twice.
+    return pack_pieces(stored(pieces, "pieces"), ["doc_id", "start"])
 
 
 def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
