@@ -47,5 +47,6 @@ def get_url_path(url: Column | str) -> Column:
 def get_url_parameter(url: Column | str, name: str) -> Column:
     """Value after the first '<name>=' in the URL up to the next '&'; NULL when absent or empty."""
     u = _col(url)
-    value = F.split_part(F.split_part(u, F.lit(name + "="), F.lit(2)), F.lit("&"), F.lit(1))
+    rest = u.substr(F.instr(u, name + "=") + len(name) + 1, F.length(u))
+    value = F.split_part(rest, F.lit("&"), F.lit(1))
     return F.when(F.instr(u, name + "=") > 0, F.nullif(value, F.lit("")))

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.plans.flights import carrier_lookup, core_flights, enrich_flights, stg_flights
 from flightmart.session import warehouse_dir
-from flightmart.sources.files import read_parquet_table, spread_input
+from flightmart.sources.files import read_parquet_table
 
 
 def flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The delivered flight rows, spread over all task slots when stored in few splits."""
-    return spread_input(read_parquet_table(spark, tables_dir, "flight_records"))
+    """The delivered flight rows."""
+    return read_parquet_table(spark, tables_dir, "flight_records")
 
 
 def carrier_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

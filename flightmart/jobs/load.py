@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,11 @@ BACKFILL_YEARS_SQL = (f"SELECT {', '.join(STAGED_COLUMNS)}, file_year FROM fligh
                       f"WHERE file_year BETWEEN {BACKFILL_FIRST_YEAR} AND {BACKFILL_LAST_YEAR}")
 
 
+def source_uri(folder: str) -> str:
+    """One spelling of a folder's address: URIs as they are, local paths absolute, without a slash at the end."""
+    return (folder if re.match(r"[a-z][a-z0-9+.-]*:/", folder) else f"file:{os.path.abspath(folder)}").rstrip("/")
+
+
 def stream_stage_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage arriving flight files with a restartable stream; returns the staged store.
 
@@ -54,7 +61,7 @@ def stream_stage_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     job again resumes from the recorded progress and adds nothing twice.
     """
     # Progress belongs to one source, so each source folder gets its own store and progress.
-    source_key = hashlib.md5(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    source_key = hashlib.md5(source_uri(tables_dir).encode()).hexdigest()[:12]
     root = os.path.join(common.job_dir(spark, "stream_stage_flights"), source_key)
     # A glob naming exactly the flight_records file: a file stream reads folders or globs.
     source = os.path.join(tables_dir, "flight_record[s].parquet")
@@ -104,8 +111,11 @@ def busiest_origins(raw: DataFrame, k: int = 2) -> list[str]:
 
 
 def scan_flights_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the stored fact table for March 1998 to February 1999 and the two busiest origins."""
-    target = flight_facts_path(spark)
+    """Read a stored fact table for March 1998 to February 1999 and the two busiest origins.
+
+    The table is loaded into a folder of its own, so other results that read the warehouse's fact table stay valid.
+    """
+    target = os.path.join(common.job_dir(spark, "scanned_flights_data"), uuid.uuid4().hex)
     write_partitioned(common.flights_data(spark, tables_dir), target)
     origins = busiest_origins(common.flight_records(spark, tables_dir))
     from flightmart.plans.flights import FLIGHT_FACT_COLUMNS

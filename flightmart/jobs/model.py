@@ -110,6 +110,12 @@ FACT_DEPARTURES_BY_AIRPORT_YEAR_SQL = with_core("""SELECT origin AS airport_code
   CAST(count(*) AS BIGINT) AS num_departures FROM core GROUP BY 1""")
 
 
+def fact_departures_by_airport_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable departures per origin code and calendar year, stored."""
+    return _store(spark, marts.fact_departures_by_airport_year(common.core(spark, tables_dir), by_year=True),
+                  "fact_departures_by_airport_by_year")
+
+
 def fact_departure_delays_by_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean delays and row count per departure airport name, stored; largest count first."""
     stored = _store(spark, marts.fact_departure_delays_by_airport(common.core(spark, tables_dir)),

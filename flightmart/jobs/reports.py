@@ -32,6 +32,11 @@ DELAYS_BY_TIME_AND_LOCATION_SQL = with_core("""SELECT CAST(date_trunc('year', fl
 FROM core WHERE flight_date IS NOT NULL GROUP BY 1, 2""")
 
 
+def delays_by_time_and_location_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, delayed flights and mean departure delay per month and departure city."""
+    return reports.delays_by_time_and_location(common.core(spark, tables_dir), grain="month", location="dep_city")
+
+
 def top_delayed_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten origins with the most departures delayed by more than zero minutes."""
     return reports.top_delayed_airports(common.core(spark, tables_dir), k=10)
@@ -66,6 +71,11 @@ FROM (SELECT origin, avg(dep_delay) AS d, avg(arr_delay) AS a, CAST(count(*) AS
 ORDER BY d DESC, origin LIMIT 10""")
 
 
+def top_average_arrival_delay_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten origins with the highest mean arrival delay, with mean departure delay too."""
+    return reports.top_average_delay_airports(common.core(spark, tables_dir), k=10, by="arrival")
+
+
 def top_hub_airports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten airport codes with the most departures plus arrivals."""
     return reports.top_hub_airports(common.core(spark, tables_dir), k=10)
@@ -197,11 +207,12 @@ FROM flight_records GROUP BY 1, 2, 3"""
 
 def cancellation_reasons_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancellations per year and reason code, with each reason's share of the year's cancellations."""
-    from flightmart.functions import clean_text
     from pyspark.sql import Window
 
+    code = F.col("CancellationCode")
+    reason = F.when((code != "NA") & (F.trim(code) != ""), code)
     rows = common.flight_records(spark, tables_dir).where(F.col("Cancelled") == 1)
-    counts = rows.groupBy(F.col("Year").alias("year"), F.trim(clean_text("CancellationCode")).alias("reason")).agg(
+    counts = rows.groupBy(F.col("Year").alias("year"), reason.alias("reason")).agg(
         F.count(F.lit(1)).alias("num_cancelled"))
     year_total = F.sum("num_cancelled").over(Window.partitionBy("year"))
     return counts.withColumn("share_of_year", F.col("num_cancelled") / year_total)
@@ -210,7 +221,7 @@ def cancellation_reasons_by_year(spark: SparkSession, tables_dir: str) -> DataFr
 CANCELLATION_REASONS_BY_YEAR_SQL = """SELECT year, reason, n AS num_cancelled,
   CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY year) AS share_of_year
 FROM (SELECT Year AS year,
-        CASE WHEN CancellationCode = 'NA' OR trim(CancellationCode) = '' THEN NULL ELSE trim(CancellationCode) END AS reason,
+        CASE WHEN CancellationCode = 'NA' OR trim(CancellationCode) = '' THEN NULL ELSE CancellationCode END AS reason,
         CAST(count(*) AS BIGINT) AS n
       FROM flight_records WHERE Cancelled = 1 GROUP BY 1, 2)"""
 

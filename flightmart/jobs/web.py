@@ -39,6 +39,6 @@ def page_url_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PAGE_URL_PARAMETERS_SQL = """SELECT page_id,
-  CASE WHEN strpos(url, 'page=') > 0 THEN nullif(split_part(split_part(url, 'page=', 2), '&', 1), '') END AS page_param,
-  CASE WHEN strpos(url, 'source=') > 0 THEN nullif(split_part(split_part(url, 'source=', 2), '&', 1), '') END AS source_param
+  CASE WHEN strpos(url, 'page=') > 0 THEN nullif(split_part(substr(url, strpos(url, 'page=') + 5), '&', 1), '') END AS page_param,
+  CASE WHEN strpos(url, 'source=') > 0 THEN nullif(split_part(substr(url, strpos(url, 'source=') + 7), '&', 1), '') END AS source_param
 FROM pages"""

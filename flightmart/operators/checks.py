@@ -77,17 +77,18 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: Sequence[str] | None =
     else:
         ex = {c.lower() for c in (exclude_columns or [])}
         cols = [c for c in a.columns if c.lower() not in ex]
-    if {c.lower() for c in cols} - {c.lower() for c in b.columns}:
+    wanted, other = {c.lower() for c in cols}, {c.lower() for c in b.columns}
+    if wanted - other or not compare_columns and other - wanted - ex:
         raise ValueError("the two relations do not share the compared columns")
 
     def prepared(df: DataFrame) -> DataFrame:
-        exprs = []
+        exprs, names = [], {c.lower(): c for c in df.columns}
         for c in cols:
-            dt = df.schema[c].dataType.typeName()
+            dt = df.schema[names[c.lower()]].dataType.typeName()
             if precision and dt in ("double", "float", "decimal"):
                 exprs.append(F.round(F.col(c).cast("decimal(38,9)"), precision).alias(c))
             else:
-                exprs.append(F.col(c))
+                exprs.append(F.col(c).alias(c))
         return df.select(*exprs)
 
     pa, pb = prepared(a), prepared(b)

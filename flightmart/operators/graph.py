@@ -76,6 +76,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str |
             # ``change`` spans ``check_every`` steps; compare its per-step share.
             if change is None or change / check_every < tol:
                 break
+    else:
+        raise RuntimeError(f"scores still change after {max_iter} steps")
     links.unpersist()
     # Nodes without incoming edges keep the teleport value.
     full = nodes.join(x, "node", "left").select("node", F.coalesce(F.col("x"), F.lit(teleport)).alias("x"))

@@ -42,13 +42,10 @@ def nullcheck_table(df: DataFrame, columns: Iterable[str] | None = None) -> Data
 
 # ---------------------------------------------------------------- reshaping
 
-def slugify(name: str) -> str:
-    """Column-name form of a value: lower case, apostrophes dropped, other non-word runs as '_'."""
-    s = re.sub(r"[ -]+", "_", str(name).lower())
-    s = re.sub(r"[^a-z0-9_]+", "", s)
-    if re.match(r"^[0-9]", s):
-        s = "_" + s
-    return s
+def column_name(text: str) -> str:
+    """A name that needs no quoting: the words of ``text``, in any language, in lower case and joined by underscores."""
+    name = "_".join(re.findall(r"\w+", text.replace("'", "").casefold()))
+    return name if name and not name[0].isdigit() else f"_{name}"
 
 
 _COMPARATORS = {
@@ -69,7 +66,7 @@ def pivot(df: DataFrame, group_by: Sequence[str], column: str, values: Sequence,
     """
     if cmp not in _COMPARATORS or agg not in _AGGREGATES:
         raise ValueError(f"unsupported cmp {cmp!r} or agg {agg!r}")
-    aggs = []
+    aggs, names = [], []
     for v in values:
         cell = F.when(_COMPARATORS[cmp](F.col(column), F.lit(v)), F.lit(then_value)).otherwise(F.lit(else_value))
         if distinct and agg == "count":
@@ -80,8 +77,11 @@ def pivot(df: DataFrame, group_by: Sequence[str], column: str, values: Sequence,
             expr = F.try_divide(F.sum_distinct(cell), F.count_distinct(cell))
         else:
             expr = _AGGREGATES[agg](cell)
-        name = slugify(v) if slug_names else str(v)
-        aggs.append(expr.alias(f"{prefix}{name}{suffix}"))
+        name = f"{prefix}{v}{suffix}"
+        names.append(column_name(name) if slug_names else name)
+        aggs.append(expr.alias(names[-1]))
+    if len(set(names)) < len(names):
+        raise ValueError(f"several values give the same column name: {sorted(n for n in set(names) if names.count(n) > 1)}")
     return df.groupBy(*group_by).agg(*aggs)
 
 

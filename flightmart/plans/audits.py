@@ -28,7 +28,7 @@ def _with_load_matches(raw: DataFrame, carrier_codes: DataFrame, airport_codes:
     dests = checked_broadcast(airports.select(F.col("__code").alias("__dest"), F.col("__n").alias("__n_dest")))
     rows = raw.select(
         *RAW_COLUMNS,
-        clean_text("UniqueCarrier").alias("__uc"), clean_text("Origin").alias("__o"), clean_text("Dest").alias("__d"),
+        F.col("UniqueCarrier").alias("__uc"), clean_text("Origin").alias("__o"), clean_text("Dest").alias("__d"),
         F.coalesce(
             clock_parts_valid(clean_text("DepTime")) & clock_parts_valid(clean_text("ArrTime")),
             F.lit(False),

@@ -8,7 +8,7 @@ Each layer drops rows by the rules below, so later layers count usable flights.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions import (
@@ -49,12 +49,12 @@ def drop_unused_columns(raw: DataFrame) -> DataFrame:
     return raw.drop(*DROPPED_COLUMNS)
 
 
-def parse_staged(staged: DataFrame) -> DataFrame:
+def parse_staged(staged: DataFrame, *extra: Column) -> DataFrame:
     """The 19 staged columns with missing markers removed and numbers parsed.
 
     Text 'NA', '' or only spaces becomes NULL and a trailing '.0' is dropped;
     the number columns then parse (unparseable gives NULL) and text columns keep
-    the cleaned text.  Integer source columns pass unchanged.
+    the cleaned text.  Integer source columns pass unchanged, and ``extra`` columns follow.
     """
     exprs = []
     for name in STAGED_COLUMNS:
@@ -65,7 +65,7 @@ def parse_staged(staged: DataFrame) -> DataFrame:
             exprs.append(clean_text(c).try_cast(PARSED_TYPES[name]).alias(name))
         else:
             exprs.append(clean_text(c).alias(name))
-    return staged.select(*exprs)
+    return staged.select(*exprs, *extra)
 
 
 def carrier_lookup(carrier_codes: DataFrame) -> DataFrame:
@@ -80,16 +80,18 @@ def enrich_flights(staged: DataFrame, carriers: DataFrame) -> DataFrame:
     exact, so unknown carriers drop and a repeated code gives one row per
     description.  FlightDate is NULL for impossible days.
     """
-    parsed = parse_staged(staged)
+    # The lookup is joined on the code as delivered: 'NA' is a carrier there, not a missing value.
+    parsed = parse_staged(staged, F.col("UniqueCarrier").alias("delivered_carrier"))
     with_parts = parsed.select(
         *STAGED_COLUMNS,
         flight_date("Year", "Month", "DayofMonth").alias("FlightDate"),
         format_hhmm("DepTime").alias("DepTimeFormatted"),
         format_hhmm("ArrTime").alias("ArrTimeFormatted"),
+        "delivered_carrier",
     )
     joined = with_parts.join(
         checked_broadcast(carriers.select("CarrierCode", "CarrierDescription")),
-        F.col("UniqueCarrier") == F.col("CarrierCode"),
+        F.col("delivered_carrier") == F.col("CarrierCode"),
         "inner",
     )
     return joined.select(

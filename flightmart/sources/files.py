@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightmart.schemas import CARRIER_SCHEMA, RAW_INT_COLUMNS, STAGED_COLUMNS
 
@@ -21,21 +22,6 @@ def read_parquet_table(spark: SparkSession, tables_dir: str, name: str) -> DataF
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it arrives in fewer splits than slots.
-
-    A small table stored as one Parquet row group is read by a single task, and
-    every narrow step after it would stay on that task.  Such inputs are
-    redistributed round-robin (a bounded shuffle, only needed columns are
-    moved); inputs with at least as many splits as slots, the normal case for
-    large tables, are left as they are.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_flights_csv(spark: SparkSession, paths: str | list[str], columns: Iterable[str] = STAGED_COLUMNS) -> DataFrame:
     """Read headered yearly flight CSV files.
 
@@ -58,7 +44,7 @@ def read_flights_csv(spark: SparkSession, paths: str | list[str], columns: Itera
 
 def read_carriers_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the carrier lookup file: two text columns by position, whatever the header says."""
-    return spark.read.csv(path, schema=CARRIER_SCHEMA, header=True, enforceSchema=True)
+    return spark.read.csv(path, schema=CARRIER_SCHEMA, header=True, enforceSchema=True, escape='"')
 
 
 def load_seed(spark: SparkSession, path: str, column_types: dict[str, str] | None = None) -> DataFrame:
@@ -66,10 +52,12 @@ def load_seed(spark: SparkSession, path: str, column_types: dict[str, str] | Non
 
     Quotes are honoured, so descriptions holding commas stay whole.
     """
-    df = spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=False)
-    for name, data_type in (column_types or {}).items():
-        df = df.withColumn(name, F.col(name).try_cast(data_type))
-    return df
+    types = column_types or {}
+    found = spark.read.csv(path, header=True, inferSchema=True, escape='"').schema
+    # Columns with a stated type are read as text, so that inference cannot alter them first.
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in types else f.dataType) for f in found])
+    df = spark.read.csv(path, header=True, schema=schema, escape='"')
+    return df.withColumns({name: F.col(name).try_cast(data_type) for name, data_type in types.items()})
 
 
 def read_table(spark: SparkSession, target: str, start=None, end=None, origins: Iterable[str] | None = None,

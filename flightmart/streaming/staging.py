@@ -23,7 +23,8 @@ def staged_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
     ``source`` is the landing folder, or a glob of files inside ``base_path``.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    # A file counts as new until it was staged, however old it is: by default files a week older than the newest are skipped.
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFileAge", "36500d")
     if base_path:
         reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
