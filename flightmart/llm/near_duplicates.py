@@ -38,8 +38,7 @@ _SPACE[[32, *range(9, 14)]] = True
 _FACTOR, _SHIFT = _draw.integers(0, 2**32, (2, ORDERS * DEPTH, 1), np.uint32)
 _FACTOR |= np.uint32(1)
 _BASE = 0x9E3779B97F4A7C15
-_POWERS = np.concatenate([[1], np.cumprod(np.full(BLOCK * 2, _BASE, np.uint64))]).astype(np.uint64)
-_INVERSE = np.concatenate([[1], np.cumprod(np.full(BLOCK * 2, pow(_BASE, -1, 2**64), np.uint64))]).astype(np.uint64)
+_POWERS, _INVERSE = (np.cumprod(np.append(np.uint64(1), np.full(BLOCK * 2, base, np.uint64)), dtype=np.uint64) for base in (_BASE, pow(_BASE, -1, 2**64)))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

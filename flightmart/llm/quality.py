@@ -51,7 +51,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame, site: Column, sectio
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).withColumnRenamed("doc_id", "label_id")
     measure = F.udf(shape, "array<double>", useArrow=True)
     rows = documents.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("label_id")).select(measure("text"), "label").collect()
-    x, y = np.array([r[0] for r in rows]).reshape(len(rows), -1), np.array([float(r[1]) for r in rows])
+    x, y = np.array([r[0] for r in rows]), np.array([float(r[1]) for r in rows])
     weights = None
     if 0 < y.sum() < len(y):
         middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
