@@ -80,7 +80,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, id_c
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, end = ByteLevelTokenizer(tokenizer), array("I", [end_id]).tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 256):
+            for at in range(0, len(batch), 64):
                 part, rows = batch.iloc[at:at + 64], []
                 for key, text in zip(part.id, part.text):
                     ids = words.encode(text) + end

@@ -90,6 +90,11 @@ def test_packed_pieces_hold_the_tokenizers_ids(documents):
     assert pack_documents(documents.limit(0), TOKENIZER).count() == 0
 
 
+def test_every_document_of_a_large_batch_is_packed(spark):
+    rows = pack_documents(spark.range(0, 1000, 1, 1).selectExpr("id doc_id", "concat('text ', id) text"), TOKENIZER).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(1000))
+
+
 def test_archives_read_back_as_written(spark):
     html = ["<p>é</p>", "<p>é</p>", None, "", "a\r\n\r\nWARC/1.1\r\n", "x" * 100_000]
     pages = spark.createDataFrame([(i, f"http://h/{i} ü" if i else None, h, i) for i, h in enumerate(html)], "page_id long, url string, html string, shard int")
