@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flightmart.jobs import common
 from flightmart.jobs.sqlparts import ENRICHED_CTE, with_enriched
 from flightmart.plans import audits
+from flightmart.plans.flights import carrier_lookup, core_flights, enrich_flights, midnight_records, stg_flights
 from flightmart.plans.warehouse import build_warehouse as build_warehouse_tables
 from flightmart.plans.warehouse import materialize, read_flight_facts, write_partitioned
 from flightmart.schemas import STAGED_COLUMNS
@@ -136,6 +137,13 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def recover_midnight_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core rows of the flights that the core table lacks because a clock time just after midnight has one or two digits."""
+    raw = midnight_records(common.flight_records(spark, tables_dir))
+    facts = enrich_flights(raw, carrier_lookup(common.carrier_codes(spark, tables_dir)))
+    return core_flights(stg_flights(facts), common.airport_codes(spark, tables_dir))
+
+
 def quarantine_rejected_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every raw record that misses the core table, with the first reason, as a quarantine table."""
     rejected = audits.quarantine_rejected_flights(
@@ -159,7 +167,7 @@ def _quarantine_sql() -> str:
 
     dep, arr = hhmm_sql(clean_sql("DepTime")), hhmm_sql(clean_sql("ArrTime"))
     return f"""WITH r AS (
-  SELECT *, {clean_sql('UniqueCarrier')} AS uc, {clean_sql('Origin')} AS o, {clean_sql('Dest')} AS d,
+  SELECT *, UniqueCarrier AS uc, {clean_sql('Origin')} AS o, {clean_sql('Dest')} AS d,
     coalesce(({valid_clock_sql(f'({dep})')}) AND ({valid_clock_sql(f'({arr})')}), false) AS time_ok
   FROM flight_records
 )

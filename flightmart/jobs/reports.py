@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightmart.jobs import common
 from flightmart.jobs.sqlparts import with_core, with_enriched
 from flightmart.plans import reports
+from flightmart.plans.warehouse import materialize
 from flightmart.sources.files import read_parquet_table
 
 
@@ -159,7 +160,7 @@ LEFT JOIN (SELECT hour(dep_time) AS hr, count(*) AS n FROM core WHERE dep_time I
 
 def daily_flights_date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights per day on an unbroken calendar from the first to the last flight date."""
-    return reports.daily_flights_date_spine(spark, common.core(spark, tables_dir))
+    return reports.daily_flights_date_spine(common.core(spark, tables_dir))
 
 
 DAILY_FLIGHTS_DATE_SPINE_SQL = with_core("""SELECT CAST(d.day AS DATE) AS date_day, CAST(coalesce(c.n, 0) AS BIGINT) AS num_flights
@@ -286,3 +287,14 @@ def _maker_sql() -> str:
 
 
 FLIGHTS_BY_AIRCRAFT_MAKER_SQL = _maker_sql()
+
+
+def dashboard_delay_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store flights and delays for every month, carrier and origin, with all subtotals, for the dashboard's filters."""
+    cube = reports.dashboard_delay_cube(common.core(spark, tables_dir))
+    return materialize(cube, "dashboard_delay_cube", "table", common.job_dir(spark, "dashboard_delay_cube"))
+
+
+def airport_period_comparison(spark: SparkSession, tables_dir: str, start: str = "2001-09-01", end: str = "2001-12-31") -> DataFrame:
+    """Departures and delays per airport in a period, by default the last months of 2001, and one year earlier."""
+    return reports.airport_period_comparison(common.core(spark, tables_dir), start, end)

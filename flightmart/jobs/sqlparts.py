@@ -53,7 +53,8 @@ def _key(col: str) -> str:
 
 ENRICHED_CTE = f"""parsed AS (
   SELECT
-    {_parsed_columns()}
+    {_parsed_columns()},
+    flight_records.UniqueCarrier AS delivered_carrier
   FROM flight_records
 ),
 dated AS (
@@ -64,9 +65,9 @@ dated AS (
   FROM parsed
 ),
 enriched AS (
-  SELECT d.*, c.Code AS CarrierCode, c.Description AS CarrierDescription,
+  SELECT d.* EXCLUDE (delivered_carrier), c.Code AS CarrierCode, c.Description AS CarrierDescription,
     CAST(date_trunc('month', d.FlightDate) AS DATE) AS FlightMonth
-  FROM dated d JOIN carrier_codes c ON d.UniqueCarrier = c.Code
+  FROM dated d JOIN carrier_codes c ON d.delivered_carrier = c.Code
 )"""
 
 STG_CTE = ENRICHED_CTE + f""",

@@ -142,3 +142,11 @@ def flight_speed_safe_divide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 FLIGHT_SPEED_SAFE_DIVIDE_SQL = ("SELECT " + ", ".join(RECORD_KEY) + f", {number_sql('Distance')} * 60 / "
                                 f"nullif({number_sql('AirTime')}, 0) AS mph FROM flight_records")
+
+
+def pivot_yearly_flights_by_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights per year, one column for each carrier code that occurs in the data."""
+    facts = common.flights_data(spark, tables_dir).select(F.col("Year").alias("year"), "CarrierCode")
+    # At most as many values as the carrier lookup has codes.
+    codes = [r["value"] for r in tables.get_column_values(facts, "CarrierCode", order_by="value").collect()]
+    return tables.pivot(facts, ["year"], "CarrierCode", codes)

@@ -100,6 +100,17 @@ def enrich_flights(staged: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
+def midnight_records(raw: DataFrame) -> DataFrame:
+    """Records with a clock time of one or two digits (00:00 to 00:59), which are filled up to four.
+
+    Such a time is unreadable to :func:`enrich_flights` as it is delivered, so none of
+    these records reaches the core table otherwise.
+    """
+    short = {name: clean_text(name).rlike(r"^[0-9]{1,2}\z") for name in ("DepTime", "ArrTime")}
+    return raw.where(short["DepTime"] | short["ArrTime"]).withColumns(
+        {name: F.when(found, F.lpad(clean_text(name), 4, "0")).otherwise(F.col(name)) for name, found in short.items()})
+
+
 def valid_times(flights_data: DataFrame) -> DataFrame:
     """Rows whose two formatted clock times are present with hour < 24 and minute < 60."""
     return flights_data.where(valid_clock("DepTimeFormatted") & valid_clock("ArrTimeFormatted"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flightmart.functions import haversine_distance, width_bucket
 from flightmart.operators.graph import pagerank
 from flightmart.operators.joins import checked_broadcast
-from flightmart.operators.tables import date_spine, generate_series
+from flightmart.operators.tables import generate_series
 from flightmart.plans.marts import day_type
 
 
@@ -181,31 +181,60 @@ def departures_by_hour_series(spark: SparkSession, core: DataFrame) -> DataFrame
         "hour", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("num_departures")).orderBy("hour")
 
 
-def daily_flights_date_spine(spark: SparkSession, core: DataFrame) -> DataFrame:
-    """Flights per day on an unbroken calendar from the first to the last flight date (0 when none)."""
-    bounds = core.agg(F.min("flight_date").alias("lo"), F.max("flight_date").alias("hi")).first()
-    counts = core.where(F.col("flight_date").isNotNull()).groupBy(F.col("flight_date").alias("date_day")).agg(
-        F.count(F.lit(1)).alias("n"))
-    if bounds["lo"] is None:
-        return counts.select("date_day", F.col("n").alias("num_flights")).limit(0)
-    import datetime as _dt
-    spine = date_spine(spark, "day", bounds["lo"], bounds["hi"] + _dt.timedelta(days=1))
-    return spine.join(counts, "date_day", "left").select(
-        "date_day", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("num_flights")).orderBy("date_day")
+def daily_flights_date_spine(core: DataFrame) -> DataFrame:
+    """Flights per day on an unbroken calendar from the first to the last flight date (0 when none).
+
+    Flights are counted once; each day with flights then also brings the empty days
+    up to the next one.  The window orders one row per day.
+    """
+    counts = core.where(F.col("flight_date").isNotNull()).groupBy("flight_date").agg(F.count(F.lit(1)).alias("n"))
+    until = F.coalesce(F.date_sub(F.lead("flight_date").over(Window.orderBy("flight_date")), 1), F.col("flight_date"))
+    days = counts.withColumn("until", until).select("flight_date", "n", F.explode(F.sequence("flight_date", "until")).alias("date_day"))
+    return days.select("date_day", F.when(F.col("date_day") == F.col("flight_date"), F.col("n")).otherwise(0).alias("num_flights")).orderBy("date_day")
+
+
+def dashboard_delay_cube(core: DataFrame) -> DataFrame:
+    """Flights and delays per month, carrier and origin, with the subtotals of every choice of these three.
+
+    A column that is not chosen is NULL and means all.  Flights are first added up per full
+    combination, so only those sums are multiplied for the subtotals.
+    """
+    keys = ["flight_month", "carrier_code", "origin"]
+    sums = core.where(F.col("flight_date").isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("dep_delay") > 0).alias("late"),
+        F.sum("dep_delay").alias("dep"), F.count("dep_delay").alias("n_dep"),
+        F.sum("arr_delay").alias("arr"), F.count("arr_delay").alias("n_arr"))
+    return sums.cube(*keys).agg(
+        F.sum("n").alias("num_flights"), F.sum("late").alias("num_delayed"),
+        F.try_divide(F.sum("dep").cast("double"), F.sum("n_dep")).alias("avg_dep_delay"),
+        F.try_divide(F.sum("arr").cast("double"), F.sum("n_arr")).alias("avg_arr_delay"))
+
+
+def airport_period_comparison(core: DataFrame, start: str, end: str) -> DataFrame:
+    """Departures and mean departure delay per origin in [start, end] and in the same days one year earlier."""
+    day = F.col("flight_date")
+    first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
+    now = day.between(first, last)
+    before = day.between(F.add_months(first, -12), F.add_months(last, -12))
+    return core.where(now | before).groupBy(F.col("origin").alias("airport_code")).agg(
+        F.count_if(now).alias("num_departures"), F.count_if(before).alias("num_departures_before"),
+        (F.count_if(now) - F.count_if(before)).alias("departures_change"),
+        F.avg(F.when(now, F.col("dep_delay"))).alias("avg_dep_delay"),
+        F.avg(F.when(before, F.col("dep_delay"))).alias("avg_dep_delay_before"))
 
 
 def delay_histogram_buckets(spark: SparkSession, core: DataFrame, min_value: int = -60, max_value: int = 240,
                             num_buckets: int = 30) -> DataFrame:
     """Departure delays in equal-width buckets 1..n, with under- (0) and overflow (n + 1) buckets.
 
-    Every bucket is present, 0 when empty; ``lower_bound`` is NULL for bucket 0.
+    Every bucket is present, 0 when empty; ``lower_bound`` is the smallest whole delay in
+    a bucket, NULL for bucket 0.
     """
-    width = (max_value - min_value) // num_buckets
     buckets = generate_series(spark, num_buckets + 2).select((F.col("generated_number") - 1).cast("int").alias("bucket"))
     counts = core.where(F.col("dep_delay").isNotNull()).groupBy(
         width_bucket("dep_delay", min_value, max_value, num_buckets).cast("int").alias("bucket")
     ).agg(F.count(F.lit(1)).alias("n"))
-    lower = F.when(F.col("bucket") >= 1, F.lit(min_value) + F.lit(width) * (F.col("bucket") - 1)).cast("int")
+    lower = F.when(F.col("bucket") >= 1, min_value + F.ceil((F.col("bucket") - 1) * (max_value - min_value) / num_buckets)).cast("int")
     return buckets.join(counts, "bucket", "left").select(
         "bucket", lower.alias("lower_bound"), F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("num_flights"),
     ).orderBy("bucket")
