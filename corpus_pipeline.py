@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flightmart.llm.common import stored, table
 from flightmart.llm.mixing import mixed_documents
@@ -24,9 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages seen earlier; those of which nothing is left go."""
-    left = remove_repeated_passages(docs)
-    return left.filter("text is null or text != ''")
+    """Documents without passages seen earlier; those of which nothing is left go, those that were empty before stay."""
+    left = remove_repeated_passages(docs.withColumn("was_empty", F.coalesce(F.col("text") == "", F.lit(True))))
+    return left.filter("was_empty or text != ''").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
