@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,11 +28,14 @@ from flightmart.llm.sharding import best_fit_decreasing
 SEQUENCE = 2048
 #: Lengths are rounded up to a multiple of this for the linear program.
 STEP = 8
-#: Where byte-level tokenizers split a text; no token crosses these borders.
+#: Where byte-level tokenizers split a text; no token crosses these borders.  The second form, for words without inner white space, is faster.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-SPACE_RUN = re.compile(r"\s\s")
-#: Words whose ids a task remembers.
-REMEMBERED = 600_000
+PLAIN_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
+IS_PLAIN = r"\A[ \n]?[^\s\v\x{85}\p{Z}]+\z"
+#: All white space, by the tokenizers' notion of it.
+SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"]
+#: Characters encoded at a time; a longer text goes alone.
+SLICE = 16_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -41,15 +44,14 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
 
 
-class ByteLevelTokenizer(dict):
-    """Token ids, as little-endian 32-bit bytes, by the byte-level BPE vocabulary of a ``tokenizers`` file.
+class ByteLevelTokenizer:
+    """Token ids by the byte-level BPE vocabulary of a ``tokenizers`` file; they are those of that library.
 
-    The ids are those of that library; merging is left to tiktoken, which takes a quarter of the time, and repeated
-    words are looked up.  Special tokens' strings in a text are ordinary text.
+    Special tokens' strings in a text are ordinary text.  Merging is left to tiktoken, which takes a quarter of the
+    time, and done once for each distinct word of the texts given.
     """
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         with open(path, encoding="utf-8") as file:
             setup = json.load(file)
         split = setup["pre_tokenizer"] or {}
@@ -57,19 +59,41 @@ class ByteLevelTokenizer(dict):
             raise ValueError(f"{path} holds no plain byte-level tokenizer")
         letters, special = byte_letters(), {t["content"] for t in setup["added_tokens"]}
         ranks = {bytes(letters[c] for c in word): i for word, i in setup["model"]["vocab"].items() if word not in special}
-        self._encode = tiktoken.Encoding("vocabulary", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = array("I", self._encode(word)).tobytes()
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Words with the space before them are looked up; where white space runs together the text is encoded whole."""
-        if SPACE_RUN.search(text) or "\0" in text:
-            return array("I", self._encode(text)).tobytes()
-        if len(self) > REMEMBERED:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").replace("\n", "\n\0").split("\0")))
+        self._any, self._plain = (tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+                                  for pattern in (BYTE_LEVEL_WORDS, PLAIN_WORDS))
+        self._tab = ranks[b"\v"]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and where in them each word starts and ends.  Plain words are encoded in one go, with vertical tabs between them."""
+        is_plain = pc.match_substring_regex(words, IS_PLAIN)
+        plain, other = (words.filter(mask).to_numpy(zero_copy_only=False).tolist() for mask in (is_plain, pc.invert(is_plain)))
+        ids = np.array(self._plain("\v".join([*plain, ""])), np.uint32)
+        ends, others = np.flatnonzero(ids == self._tab), [np.array(self._any(word), np.uint32) for word in other]
+        borders = len(ids) + np.cumsum([0, *map(len, others)])
+        start, end = np.empty((2, len(words)), np.int64)
+        mask = is_plain.to_numpy(zero_copy_only=False)
+        start[mask], end[mask] = np.append(0, ends + 1)[:-1], ends
+        start[~mask], end[~mask] = borders[:-1], borders[1:]
+        return np.concatenate([ids, *others]), start, end
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text.  Texts are cut where white space follows another character, which no token spans."""
+        cut = pa.array(texts, pa.large_string())
+        for space in " \n":
+            cut = pc.replace_substring(cut, space, "\0" + space)
+        whole = "".join(texts)
+        for space in filter(whole.__contains__, SPACES):
+            cut = pc.replace_substring(cut, space + "\0", space)
+        parts = pc.split_pattern(cut, "\0")
+        words = parts.flatten().dictionary_encode()
+        ids, start, end = self._encode_words(words.dictionary)
+        place = words.indices.to_numpy()
+        each = (end - start)[place]
+        ends = np.append(0, np.cumsum(each))
+        ids = ids[np.repeat(start[place] - ends[:-1], each) + np.arange(ends[-1])]
+        borders = ends[parts.offsets.to_numpy()]
+        # A text that holds the mark itself is encoded whole.
+        return [np.array(self._any(text), np.uint32) if "\0" in text else ids[a:b] for text, a, b in zip(texts, borders[:-1], borders[1:])]
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -78,14 +102,13 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, end_id: int = 1, id_c
     ids holds little-endian unsigned 32-bit ids.  A null or empty text is the end id alone.
     """
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = ByteLevelTokenizer(tokenizer), array("I", [end_id]).tobytes()
+        words, end = ByteLevelTokenizer(tokenizer), np.array([end_id], np.uint32)
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                part, rows = batch.iloc[at:at + 64], []
-                for key, text in zip(part.id, part.text):
-                    ids = words.encode(text) + end
-                    n = len(ids) // 4
-                    rows += [(key, s, min(SEQUENCE, n - s), n, ids[4 * s:4 * (s + SEQUENCE)]) for s in range(0, n, SEQUENCE)]
+            for _, part in batch.groupby(batch.text.str.len().cumsum() // SLICE):
+                rows = []
+                for key, found in zip(part.id, words.encode(part.text.tolist())):
+                    ids = np.append(found, end)
+                    rows += [(key, s, min(SEQUENCE, len(ids) - s), len(ids), ids[s:s + SEQUENCE].tobytes()) for s in range(0, len(ids), SEQUENCE)]
                 yield pd.DataFrame(rows, columns=["id", "start", "length", "doc_tokens", "ids"])
 
     kind = dict(documents.dtypes)[id_col]

@@ -1,6 +1,7 @@
 """Sharding, mixing, packing and archiving put every row in its place."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 
 from flightmart.llm.common import new_folder
 from flightmart.llm.mixing import apportion, capped_targets, mix_sources, mixed_documents
-from flightmart.llm.packing import cutting_stock, pack_documents
+from flightmart.llm.packing import ByteLevelTokenizer, cutting_stock, pack_documents
 from flightmart.llm.sharding import best_fit_decreasing, shard_documents
 from flightmart.llm.warc import read_warc, write_warc
 
@@ -90,6 +91,14 @@ def test_packed_pieces_hold_the_tokenizers_ids(documents):
     assert pack_documents(documents.limit(0), TOKENIZER).count() == 0
 
 
+def test_ids_of_odd_texts_are_the_tokenizers():
+    draw = random.Random(11)
+    parts = [" ", "  ", "\n", "\t", "\v", "\0", "\r\n", "\x1c", "\x85", "\xa0", "\u3000", "\u200b", "a", "don't", "'s", "12", "!!", "é", "x.", "<s>", "日本"]
+    texts = [""] + ["".join(draw.choice(parts) for _ in range(draw.randint(0, 12))) for _ in range(3000)]
+    wanted = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in ByteLevelTokenizer(TOKENIZER).encode(texts)] == [w.ids for w in wanted]
+
+
 def test_every_document_of_a_large_batch_is_packed(spark):
     rows = pack_documents(spark.range(0, 1000, 1, 1).selectExpr("id doc_id", "concat('text ', id) text"), TOKENIZER).collect()
     assert sorted(r.doc_id for r in rows) == list(range(1000))
