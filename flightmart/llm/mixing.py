@@ -2,20 +2,22 @@
 
 The mix is cut into equal blocks of words.  Each block in turn goes to the source with the highest
 quotient target / (2 * blocks so far + 1), so every output shard, a run of consecutive blocks, has an integer
-quota per source close to the targets.  Within a source documents stand in a seeded order, and the
+quota per source close to the targets.  A source's blocks are then stretched or shrunk to its target, which even a source too small for
+a block thus meets to the word.  Within a source documents stand in a seeded order, and the
 source's blocks are taken along that order, starting again at its end when the source is repeated.
 """
 
 from __future__ import annotations
 
 import heapq
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.llm.common import WORD, numbered, stored, table
 
-#: Blocks in the whole mix; a source's share is met to about half a block.
+#: Blocks in the whole mix; a source's share of a shard is met to about half a block.
 BLOCKS = 40_000
 
 
@@ -47,6 +49,16 @@ def apportion(targets: list[float], blocks: int, shards: int) -> list[list[int]]
     return quotas
 
 
+def word_quotas(target: float, blocks: list[int], limit: int) -> list[int]:
+    """Words of a source up to each shard's end, from its blocks in each shard; without any block every shard gets an equal part.
+
+    They come to the rounded target, one word at least for any target above 0, and never exceed ``limit``.
+    """
+    words = min(max(round(target), int(target > 0)), limit)
+    shares = blocks if sum(blocks) else [1] * len(blocks)
+    return [words * so_far // sum(shares) for so_far in accumulate(shares)]
+
+
 def mix_sources(documents: DataFrame, weights: list[float], most: float = 3.0, shards: int = 8, seed: int = 0,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Rows (id, source, size, source_size, target, taken, quotas, passes, rest, draw, start) for every document.
@@ -64,12 +76,8 @@ def mix_sources(documents: DataFrame, weights: list[float], most: float = 3.0, s
     sizes = [r["size"] for r in found]
     total = sum(sizes)
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(found))], total, most)
-    so_far = [0] * len(found)
-    ends: list[list[int]] = [[] for _ in found]
-    for quota in apportion(targets, BLOCKS, shards):
-        for i, blocks in enumerate(quota):
-            so_far[i] += blocks
-            ends[i].append(min(round(so_far[i] * total / BLOCKS), int(most * sizes[i])))
+    quotas = zip(*apportion(targets, BLOCKS, shards))
+    ends = [word_quotas(target, list(blocks), int(most * n)) for target, blocks, n in zip(targets, quotas, sizes)]
     plan = documents.sparkSession.createDataFrame(
         [(i, r.source, sizes[i], targets[i], ends[i], ends[i][-1] // max(1, sizes[i]), ends[i][-1] % max(1, sizes[i])) for i, r in enumerate(found)],
         "number int, source string, source_size long, target double, quotas array<long>, passes long, rest long")
@@ -99,7 +107,8 @@ def mixed_documents(documents: DataFrame, weights: list[float], most: float = 3.
     rows = documents.withColumn("cut_draw", draw(seed, "doc_id", "text")).join(
         F.broadcast(cuts.withColumnRenamed("source", "cut_source")), F.col("source").eqNullSafe(F.col("cut_source")))
     words = F.split(F.col("text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    head = F.array_join(F.slice(words, F.lit(1), F.col("cut.words").cast("int")), "")
+    indent = F.col("text").rlike(r"\A[\x20\x09-\x0D]").cast("int")  # White space before the first word is a part of its own.
+    head = F.array_join(F.slice(words, F.lit(1), F.col("cut.words").cast("int") + indent), "")
     last = F.when(F.col("cut_draw") < F.col("cut.draw"), F.array(F.col("text"))).when(
         F.col("cut_draw") == F.col("cut.draw"), F.array(head)).otherwise(F.array().cast("array<string>"))
     texts = F.concat(F.array_repeat(F.col("text"), F.col("cut_passes").cast("int")), F.coalesce(last, F.array().cast("array<string>")))

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flightmart.llm.common import new_folder
@@ -67,6 +68,16 @@ def test_mix_takes_each_source_near_its_target(spark, documents):
     assert mix_sources(documents.limit(0), [1]).count() == mixed_documents(documents.limit(0), [1]).count() == 0
 
 
+def test_a_tiny_source_keeps_its_words_in_a_large_mix(spark):
+    large = spark.range(1000).selectExpr("id doc_id", "repeat('word ', 1000) text", "'large' source")
+    table = large.union(spark.createDataFrame([(5000, " one two three", "tiny"), (5001, " one", "tinier")], large.schema))
+    rows = mix_sources(table, [1]).collect()
+    assert {r.source: r.taken for r in rows if r.doc_id >= 5000} == {"tiny": 9, "tinier": 3}
+    assert all(r.quotas[-1] == r.taken for r in rows if r.doc_id >= 5000)
+    few = mixed_documents(table.withColumn("n_chars", F.length("text")), [1, 1e-6, 1e-6]).where("doc_id >= 5000").collect()
+    assert sorted((r.source, r.text.split()) for r in few) == [("tinier", ["one"]), ("tiny", ["one"])]
+
+
 def test_patterns_cover_every_length_within_capacity():
     counts = {int(c): int(n) for c, n in zip(range(1, 65), np.random.default_rng(2).integers(0, 90, 64))}
     covered, used = Counter(), 0
