@@ -1,9 +1,9 @@
-"""Remove passages of several lines that repeat across a corpus.
+"""Remove passages that repeat across a corpus.
 
-A line ends at a line break or after a punctuation mark, so passages inside a paragraph count too.  A rolling hash over each line and
-the next decides whether a chunk starts there.  Chunk borders thus depend on nearby content only, and a passage is cut
-alike wherever it stands.  Chunks whose hash occurs more than once are compared byte by byte with their first occurrence.  Where a run of
-repeated chunks is long enough, every occurrence but the first is removed.  Everything is done by built-in functions.
+Texts are cut into words.  A hash of a word decides whether a window of the next WINDOW words starts there.  Windows thus depend on their content only,
+and a passage holds the same ones wherever it stands, with or without punctuation.  Windows that occurred before are joined where they follow each
+other in one earlier document too, then compared with it word by word and extended as far as both agree.  Every occurrence of a passage but the first is
+removed.  Everything is done by built-in functions.
 """
 
 from __future__ import annotations
@@ -13,47 +13,69 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.common import stored, table
 
-#: A run of repeated chunks is removed from this many characters on (about 25 words), and only if it has several lines.
+#: A repeated passage is removed from this many bytes on (about 25 words).
 LEAST = 150
-#: Marks line ends while a text is cut, which is far faster than a pattern; where it stands in a text already, a line ends too.
-CUT = "\x01"
-#: Of this many lines all but one start a chunk.
+#: Words in a window.
+WINDOW = 25
+#: Of this many words one starts a window.
 SPARSE = 4
+#: Marks word ends while a text is cut, which is far faster than a pattern; where it stands in a text already, a word ends too.
+CUT = "\x01"
+
 
+def with_words(texts: DataFrame) -> DataFrame:
+    """Add ``words``, each with the white space after it; joined they give the column ``text``."""
+    marked = F.col("text")
+    for space in " \n":
+        marked = F.replace(marked, F.lit(space), F.lit(space + CUT))
+    for space in " \n":
+        marked = F.replace(marked, F.lit(CUT + space), F.lit(space))
+    return texts.withColumn("words", F.split(marked, CUT))
 
-def with_chunks(texts: DataFrame) -> DataFrame:
-    """Add ``chunks``, an array of (text, lines) in order; the texts joined give the column ``text``.
 
-    Each step is a column of its own, so that no step is computed again for each line.
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """Rows (id, start, n, first_id, first_start): n words from start on whose hashes occurred before, in one piece, at first_start of first_id.
+
+    Words count from 0.  What other rows of a document cover is left out, so that rows grow with the text only, however often it repeats itself.
     """
-    marked = F.replace(F.col("text"), F.lit("\n"), F.lit("\n" + CUT))
-    for mark in ".,;:!?":
-        marked = F.replace(marked, F.lit(mark + " "), F.lit(mark + CUT + " "))
-    return texts.withColumn("line", F.split(marked, CUT)).withColumn(
-        "line_hash", F.transform("line", lambda line: F.xxhash64(F.trim(line)))).withColumn(
-        "rolled", F.zip_with("line_hash", F.slice("line_hash", F.lit(2), F.size("line_hash")), lambda a, b: F.xxhash64(a, b))).withColumn(
-        "start", F.filter(F.transform("rolled", lambda h, i: F.when((i == 0) | (F.pmod(h, F.lit(SPARSE)) != 0), i)), lambda i: i.isNotNull())).withColumn(
-        "end", F.concat(F.slice("start", F.lit(2), F.size("start")), F.array(F.size("line")))).withColumn(
-        "chunks", F.zip_with("start", "end", lambda a, b: F.struct(F.array_join(F.slice("line", a + 1, b - a), "").alias("text"), (b - a).alias("lines")))).drop(
-        "line", "line_hash", "rolled", "start", "end")
-
-
-def repeated_passages(documents: DataFrame, least: int = LEAST) -> DataFrame:
-    """Rows (id, spans): for each document with passages to remove, the numbers of their chunks as an array of (first, last)."""
-    # The outer form keeps the optimiser from adding a filter on the array, which would compute every step anew for each line.
-    cut = with_chunks(documents).select("id", F.posexplode_outer("chunks").alias("place", "chunk")).select(
-        "id", "place", "chunk.text", "chunk.lines", F.xxhash64(F.trim("chunk.text")).alias("hash"))
-    # Id and place as one number, whose minimum hash aggregation can hold.
-    position = F.col("id").cast("decimal(20,0)") * F.lit(10**9).cast("decimal(10,0)") + F.col("place")
-    repeated = stored(cut.groupBy("hash").agg(F.count("*").alias("n"), F.min(position).alias("first")).filter("n > 1").drop("n"), "repeated")
-    found = stored(cut.join(repeated, "hash"), "occurrences")
-    is_first = position == F.col("first")
-    firsts = found.filter(is_first).select("hash", F.trim("text").alias("known")).dropDuplicates(["hash"])
-    later = found.filter(~is_first).join(firsts, "hash").filter(F.trim("text") == F.col("known"))
-    in_order = Window.partitionBy("id").orderBy("place")
-    runs = later.select("id", "place", "lines", F.char_length("text").alias("chars")).withColumn("run", F.col("place") - F.row_number().over(in_order))
-    return runs.groupBy("id", "run").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.sum("chars").alias("chars"), F.sum("lines").alias("lines")).filter(
-        (F.col("chars") >= least) & (F.col("lines") > 1)).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    last = F.size("words") - WINDOW
+    starts = F.transform("words", lambda w, i: F.when((i <= last) & ((i == 0) | (i == last) | (F.pmod(F.xxhash64(w), F.lit(SPARSE)) == 0)), i))
+    # The outer form keeps the optimiser from adding a filter on the array, which would compute every step anew for each word.
+    windows = with_words(documents).withColumn("starts", F.array_compact(starts)).select("id", F.explode_outer(
+        F.transform("starts", lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice("words", i + 1, WINDOW)).alias("hash")))).alias("window")).select("id", "window.*")
+    # Id and start as one number, whose minimum hash aggregation can hold.
+    step = F.lit(10**9).cast("decimal(10,0)")
+    position = F.col("id").cast("decimal(20,0)") * step + F.col("start")
+    repeated = stored(windows.groupBy("hash").agg(F.count("*").alias("n"), F.min(position).alias("first")).filter("n > 1 and hash is not null").drop("n"), "repeated")
+    later = windows.join(repeated, "hash").filter(position != F.col("first")).withColumn("first_id", F.floor(F.col("first") / step).cast("long")).withColumn(
+        "first_start", (F.col("first") - F.col("first_id").cast("decimal(20,0)") * step).cast("int"))
+    # A window that overlaps its own first occurrence is a part of it.
+    later = later.withColumn("shift", F.col("start") - F.col("first_start")).filter((F.col("id") != F.col("first_id")) | (F.col("shift") >= WINDOW))
+    along = Window.partitionBy("id", "first_id", "shift").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(along) > WINDOW, F.lit(True)).cast("int")
+    pieces = later.select("id", "first_id", "shift", "start", apart.alias("apart")).withColumn("piece", F.sum("apart").over(along)).groupBy(
+        "id", "first_id", "shift", "piece").agg(F.min("start").alias("start"), (F.max("start") + WINDOW).alias("end"))
+    # Of the pieces that start within one window's length, the first and the one that reaches farthest cover all others.
+    ends = pieces.groupBy("id", F.expr(f"start div {WINDOW}")).agg(
+        F.min(F.struct("start", "end", "first_id", "shift")).alias("a"), F.max(F.struct("end", "start", "first_id", "shift")).alias("b"))
+    ends = ends.select("id", F.explode(F.array("a", F.struct("b.start", "b.end", "b.first_id", "b.shift"))).alias("piece")).select("id", "piece.*").distinct()
+    before = Window.partitionBy("id").orderBy("start", F.desc("end"), "first_id", "shift").rowsBetween(Window.unboundedPreceding, -1)
+    return ends.withColumn("covered", F.max("end").over(before)).filter("covered is null or end > covered").select(
+        "id", "start", (F.col("end") - F.col("start")).alias("n"), "first_id", (F.col("start") - F.col("shift")).alias("first_start"))
+
+
+def with_first_words(passages: DataFrame, documents: DataFrame) -> DataFrame:
+    """Rows (id, spans): the passages of each document as an array of (start, lead, n, known).
+
+    known holds the words of the first occurrence with up to WINDOW more on each side, ``lead`` of them before it.
+    """
+    passages = stored(passages.withColumn("lead", F.least("start", "first_start", F.lit(WINDOW))).withColumn(
+        "from", F.col("first_start") - F.col("lead")).withColumn("length", F.col("lead") + F.col("n") + WINDOW), "passages")
+    wanted = passages.select("first_id", "from", "length").distinct().groupBy("first_id").agg(F.collect_list(F.struct("from", "length")).alias("wanted"))
+    firsts = with_words(documents.join(wanted, F.col("id") == F.col("first_id"))).select("first_id", F.explode_outer(F.transform(
+        "wanted", lambda w: F.struct(w["from"].alias("from"), w.length.alias("length"), F.slice("words", w["from"] + 1, w.length).alias("known")))).alias("first"))
+    firsts = firsts.select("first_id", "first.*").distinct()
+    return passages.join(firsts, ["first_id", "from", "length"]).groupBy("id").agg(F.collect_list(F.struct("start", "lead", "n", "known")).alias("spans"))
 
 
 def remove_repeated_passages(documents: DataFrame, least: int = LEAST) -> DataFrame:
@@ -61,20 +83,35 @@ def remove_repeated_passages(documents: DataFrame, least: int = LEAST) -> DataFr
 
     Text and n_chars (if there is one) change where something was removed; all other values and all rows stay.  Null and empty texts stay as they
     are.  U+0001 is lost from texts that are cut.
-    Rows that share a doc_id are cut by the same chunk numbers if they are equal; rows without an id are left alone.
+    Rows that share a doc_id each lose only what they have in common with a first occurrence; rows without an id are left alone.
     """
     texts = documents.filter("doc_id is not null and text is not null").select(F.col("doc_id").alias("id"), "text")
-    spans = repeated_passages(texts, least).withColumnRenamed("id", "cut_id")
+    spans = with_first_words(repeated_passages(texts), texts).withColumnRenamed("id", "cut_id")
     rows = documents.join(spans, F.col("doc_id") == F.col("cut_id"), "left")
     # Only documents with something to remove are cut again.
-    parts = with_chunks(rows.select(F.struct(*documents.columns).alias("row"), "spans", F.when(F.col("spans").isNotNull(), F.col("text")).alias("text")))
-    kept = F.filter("chunks", lambda c, i: ~F.exists("spans", lambda s: (i >= s.first) & (i <= s.last)))
-    # A generator's output, so that a caller's filter on the text is not moved below it and computed for each line.
-    left = F.explode_outer(F.array(F.array_join(F.transform(kept, lambda c: c.text), "")))
-    rows = parts.select("row", "spans", left.alias("left")).select("row.*", "spans", "left").withColumn(
-        "text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.col("left")))
+    parts = with_words(rows.select(F.struct(*documents.columns).alias("row"), "spans", F.when(F.col("spans").isNotNull(), F.col("text")).alias("text")))
+    bare = lambda word: F.btrim(word, F.lit(" \n\r\t"))
+
+    def agreement(s):
+        own = F.slice("words", s.start - s.lead + 1, F.size(s.known))
+        return F.struct(s.start.alias("start"), s.lead.alias("lead"), s.n.alias("n"), F.zip_with(s.known, own, lambda a, b: F.coalesce(bare(a) == bare(b), F.lit(False))).alias("same"))
+
+    def agreeing(s):
+        """First word and the one after the last, as far as both texts agree around the passage's start."""
+        run = lambda same: F.coalesce(F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1, F.size(same)).cast("int")
+        return F.struct((s.start - run(F.reverse(F.slice(s.same, F.lit(1), s.lead)))).alias("first"), (s.start + run(F.slice(s.same, s.lead + 1, F.size(s.same)))).alias("end"), (s.start + s.n).alias("least"))
+
+    parts = parts.withColumn("same", F.transform("spans", agreement)).withColumn("runs", F.transform("same", agreeing)).withColumn("gone", F.array_sort(F.filter(
+        "runs", lambda r: (r.end >= r.least) & (F.octet_length(F.array_join(F.slice("words", r.first + 1, r.end - r.first), "")) >= least))))
+    # What stays lies between the end of one passage and the start of the next.
+    edge = lambda at: F.array(F.struct(at.alias("first"), at.alias("end"), at.alias("least")))
+    kept = F.zip_with(F.concat(edge(F.lit(0)), "gone"), F.concat("gone", edge(F.size("words"))), lambda a, b: F.array_join(
+        F.slice("words", a.end + 1, F.greatest(b.first - a.end, F.lit(0))), ""))
+    # A generator's output, so that a caller's filter on the text is not moved below it and computed for each word.
+    rows = parts.withColumn("cut", F.size("gone") > 0).select("row", "cut", F.explode_outer(F.array(F.array_join(kept, ""))).alias("left")).select("row.*", "cut", "left").withColumn(
+        "text", F.when(F.col("cut"), F.col("left")).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
+        rows = rows.withColumn("n_chars", F.when(F.col("cut"), F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
     return rows.select(*documents.columns)
 
 

@@ -66,6 +66,21 @@ def test_repeated_passages_stay_once_and_the_rest_is_untouched(spark, words):
     assert remove_repeated_passages(table.limit(0)).count() == 0
 
 
+def test_lines_that_never_stood_together_before_stay(spark, words):
+    draw = random.Random(12)
+    lines = [" ".join(draw.choice(words) for _ in range(7)) + ",\n" for _ in range(40)]
+    rows = [(i, line + "other words " + str(i)) for i, line in enumerate(lines)] + [(100, "".join(lines))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, remove_repeated_passages(table).collect())) == rows
+
+
+def test_a_text_that_repeats_itself_keeps_its_first_part(spark, words):
+    passage, period = " ".join(words[:60]) + " ", " ".join(words[100:112]) + " "
+    rows = [(1, passage * 5), (2, period * 2000), (3, passage)]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1] == passage and found[3] == "" and found[2].startswith(period * 2) and len(found[2]) < 600
+
+
 def test_fingerprints_tell_edits_from_other_texts(documents):
     texts = {r.doc_id: r.text or "" for r in documents.collect()}
     order = sorted(texts)
