@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.common import stored, table
 
-#: A repeated passage is removed from this many bytes on (about 25 words).
+#: A repeated passage is removed from this many bytes on (about 25 words, or 50 Chinese characters).
 LEAST = 150
 #: Words in a window.
 WINDOW = 25
@@ -21,11 +21,13 @@ WINDOW = 25
 SPARSE = 4
 #: Marks word ends while a text is cut, which is far faster than a pattern; where it stands in a text already, a word ends too.
 CUT = "\x01"
+#: Characters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def with_words(texts: DataFrame) -> DataFrame:
     """Add ``words``, each with the white space after it; joined they give the column ``text``."""
-    marked = F.col("text")
+    marked = F.when(F.col("text").rlike(UNSPACED), F.regexp_replace("text", UNSPACED, "$0" + CUT)).otherwise(F.col("text"))
     for space in " \n":
         marked = F.replace(marked, F.lit(space), F.lit(space + CUT))
     for space in " \n":

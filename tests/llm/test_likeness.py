@@ -74,6 +74,16 @@ def test_lines_that_never_stood_together_before_stay(spark, words):
     assert sorted(map(tuple, remove_repeated_passages(table).collect())) == rows
 
 
+def test_repeated_passages_need_no_punctuation_or_spaces(spark, words):
+    draw = random.Random(13)
+    text = lambda n: " ".join(draw.choice(words) for _ in range(n)) + " "
+    signs = lambda n: "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(n))
+    plain, chinese, own = text(60), signs(100), [(text(9), text(9), signs(30), signs(30)) for _ in range(20)]
+    rows = [(2 * i + k, (a + plain + b, c + chinese + d)[k]) for i, (a, b, c, d) in enumerate(own) for k in (0, 1)]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows[:2]) | {2 * i + k: (a + b, c + d)[k] for i, (a, b, c, d) in enumerate(own) if i for k in (0, 1)}
+
+
 def test_a_text_that_repeats_itself_keeps_its_first_part(spark, words):
     passage, period = " ".join(words[:60]) + " ", " ".join(words[100:112]) + " "
     rows = [(1, passage * 5), (2, period * 2000), (3, passage)]
