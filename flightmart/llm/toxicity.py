@@ -1,6 +1,6 @@
 """Score documents for toxicity with a learned lexicon that also catches misspelled terms.
 
-Terms are words that toxic documents use and others do not, learned from a bounded sample of labelled documents.  They form a trie, and
+Terms are words that far more of the toxic documents use than of the others, learned from a bounded sample of labelled documents.  They form a trie, and
 a Levenshtein automaton runs over it: its states are sets of trie nodes with the edits spent so far, built as words need them.
 A term between quotation marks is quoted rather than said and counts apart.  A logistic regression turns a document's
 counts into a probability.
@@ -29,6 +29,8 @@ WINDOW = 8
 #: Distinct words whose result a task remembers.
 REMEMBERED = 500_000
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+#: A term's share of the other documents is at most this part of its share of the toxic ones.
+ELSEWHERE = 0.02
 OPENING, CLOSING = tuple("\"'“”‘«»„‹"), tuple("\"'“”’«»›")
 
 
@@ -87,6 +89,13 @@ class TermAutomaton:
         return min((e for node, e in state if e <= self._ends.get(node, -1)), default=None)
 
 
+def quoted_places(words: list[str]) -> set[int]:
+    """Places of words with an opening quotation mark at most WINDOW words before and a closing one as near after."""
+    opening = [i for i, w in enumerate(words) if w.startswith(OPENING)]
+    closing = [i for i, w in enumerate(words) if w.rstrip(".,;:!?").endswith(CLOSING)] if opening else []
+    return {i for k in opening for i in range(k, k + WINDOW + 1)} & {i for k in closing for i in range(k - WINDOW, k + 1)}
+
+
 class TermFinder(dict):
     """Maps a word as written to 0 (no term), 1 (a term) or 2 (a misspelled term)."""
 
@@ -108,24 +117,27 @@ class TermFinder(dict):
         found = list(map(self.__getitem__, words))
         counts = [0, 0, 0]
         if any(found):
+            quoted = quoted_places(words)
             for i, kind in enumerate(found):
                 if kind:
-                    before, after = words[max(0, i - WINDOW):i + 1], words[i:i + WINDOW + 1]
-                    quoted = any(w.startswith(OPENING) for w in before) and any(w.rstrip(".,;:!?").endswith(CLOSING) for w in after)
-                    counts[2 if quoted else kind - 1] += 1
+                    counts[2 if i in quoted else kind - 1] += 1
         return [math.log1p(c) for c in counts] + [float(counts[0] + counts[1] > 0)]
 
 
 def learn_terms(sample: DataFrame) -> tuple[set[str], set[str]]:
     """Terms, and harmless words that resemble them, from rows (text, toxic).
 
-    A word is a term if so many toxic and so few other documents use it that chance would hardly give one such word in the sample.
+    A word is a term if its share of the toxic documents is so much larger than that of the others that chance would hardly give one such word
+    in the sample.  A word that resembles a term is harmless if several other documents use it, and no smaller a share of them than of the toxic ones.
+    Quoted uses do not count.
     """
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             uses = (Counter(), Counter())
             for text, toxic in zip(batch.text, batch.toxic):
-                uses[toxic].update({EDGES.sub("", w) for w in set(text.lower().split())})
+                said = text.lower().split()
+                quoted = quoted_places(said)
+                uses[toxic].update({EDGES.sub("", w) for w in {w for i, w in enumerate(said) if i not in quoted}})
             yield pd.DataFrame([(w, uses[1][w], uses[0][w]) for w in uses[0].keys() | uses[1].keys() if w], columns=["word", "toxic", "clean"])
 
     words = stored(sample.mapInPandas(count, "word string, toxic long, clean long").groupBy("word").agg(
@@ -133,15 +145,18 @@ def learn_terms(sample: DataFrame) -> tuple[set[str], set[str]]:
     texts, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic or toxic == texts:
         return set(), set()
-    surprise = F.col("toxic") * math.log(texts / toxic) - math.log(words.count() + 1)
-    terms = {r.word for r in words.filter((surprise > 2) & (F.col("clean") <= 0.02 * F.col("toxic"))).select("word").collect()}
+    rate, uses = toxic / texts, F.col("toxic") + F.col("clean")
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / uses / expected)).otherwise(0.0)
+    surprise = part(F.col("toxic"), rate) + part(F.col("clean"), 1 - rate) - math.log(words.count() + 1)
+    share, elsewhere = F.col("toxic") / toxic, F.col("clean") / (texts - toxic)
+    terms = {r.word for r in words.filter((surprise > 2) & (elsewhere <= ELSEWHERE * share)).select("word").collect()}
 
     def resembling(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = TermAutomaton(sorted(terms))
         for batch in batches:
             yield batch[[w not in terms and automaton.edits(w) is not None for w in batch.word]]
 
-    harmless = words.filter("clean > 0").select("word").mapInPandas(resembling, "word string").collect()
+    harmless = words.filter((F.col("clean") > 1) & (elsewhere >= share)).select("word").mapInPandas(resembling, "word string").collect()
     return terms, {r.word for r in harmless}
 
 

@@ -136,6 +136,19 @@ def test_toxicity_catches_misspelled_terms_and_spares_others(spark, words):
     assert toxicity_scores(table, labels.limit(0)).where("toxicity > 0").count() == toxicity_scores(table.limit(0), labels).count() == 0
 
 
+def test_terms_that_some_harmless_texts_use_too_are_learned(spark, words):
+    # Made-up insults that stand for a learned lexicon; some harmless texts quote them, two use one, and one has a misspelling.
+    draw, insults = random.Random(14), ["grumbleworth", "snotfazzle"]
+    text = lambda more: " ".join([*(draw.choice(words) for _ in range(20)), more])
+    rows = [(i, text(insults[i // 5 % 2] if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
+    rows += [(400 + i, text(f'he said "{insults[i % 2]}" again'), 0) for i in range(20)]
+    rows += [(420, text(insults[0]), 0), (421, text(insults[1]), 0), (422, text("grumblewurth"), 0)]
+    new = [(1000, text("grumbleworth"), 1), (1001, text("snotfazzle"), 1), (1002, text("Grumblewurth!"), 1), (1003, text('"grumbleworth" they wrote'), 0), (1004, text(""), 0)]
+    labels = spark.createDataFrame([r[::2] for r in rows], "doc_id long, toxic int")
+    found = toxicity_scores(spark.createDataFrame(rows + new, "doc_id long, text string, truth int"), labels).where("doc_id >= 1000").collect()
+    assert {r.doc_id: int(r.toxicity >= 0.3) for r in found} == {r[0]: r[2] for r in new}
+
+
 def test_quality_uses_text_and_site(spark, words):
     draw = random.Random(8)
     good = lambda: " ".join(draw.choice(words) for _ in range(60))
