@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -47,7 +48,7 @@ def byte_letters() -> dict[str, int]:
 class ByteLevelTokenizer:
     """Token ids by the byte-level BPE vocabulary of a ``tokenizers`` file; they are those of that library.
 
-    Special tokens' strings in a text are ordinary text.  Merging is left to tiktoken, which takes a quarter of the
+    The strings of added tokens, such as an end of text, become those tokens wherever they stand.  Merging is left to tiktoken, which takes a quarter of the
     time, and done once for each distinct word of the texts given.
     """
 
@@ -57,8 +58,12 @@ class ByteLevelTokenizer:
         split = setup["pre_tokenizer"] or {}
         if setup["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space"):
             raise ValueError(f"{path} holds no plain byte-level tokenizer")
-        letters, special = byte_letters(), {t["content"] for t in setup["added_tokens"]}
-        ranks = {bytes(letters[c] for c in word): i for word, i in setup["model"]["vocab"].items() if word not in special}
+        if any(t[option] for t in setup["added_tokens"] for option in ("single_word", "lstrip", "rstrip")):
+            raise ValueError(f"{path} has added tokens that depend on what stands beside them")
+        letters, self._added = byte_letters(), {t["content"]: t["id"] for t in setup["added_tokens"]}
+        # The longest of several that start at one place counts.
+        self._borders = re.compile("(" + "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + ")")
+        ranks = {bytes(letters[c] for c in word): i for word, i in setup["model"]["vocab"].items() if word not in self._added}
         self._any, self._plain = (tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
                                   for pattern in (BYTE_LEVEL_WORDS, PLAIN_WORDS))
         self._tab = ranks[b"\v"]
@@ -77,7 +82,15 @@ class ByteLevelTokenizer:
         return np.concatenate([ids, *others]), start, end
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text.  Texts are cut where white space follows another character, which no token spans."""
+        """Ids of each text.  What stands between added tokens is encoded as a text of its own."""
+        if not any(token in text for token in self._added for text in texts):
+            return self._encode_plain(texts)
+        parts = [self._borders.split(text) for text in texts]  # Every other part is an added token.
+        between = iter(self._encode_plain([part for found in parts for part in found[::2]]))
+        return [np.concatenate([np.array([self._added[part]], np.uint32) if i % 2 else next(between) for i, part in enumerate(found)]) for found in parts]
+
+    def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts without added tokens.  Texts are cut where white space follows another character, which no token spans."""
         cut = pa.array(texts, pa.large_string())
         for space in " \n":
             cut = pc.replace_substring(cut, space, "\0" + space)

@@ -110,6 +110,14 @@ def test_ids_of_odd_texts_are_the_tokenizers():
     assert [ids.tolist() for ids in ByteLevelTokenizer(TOKENIZER).encode(texts)] == [w.ids for w in wanted]
 
 
+def test_added_tokens_in_a_text_are_one_id_each():
+    end = "<|endoftext|>"
+    texts = ["", end, f"one {end} two", f"{end}{end}\n x  {end}", "<|endoftext|", f"a\0b {end}'s", "plain text"]
+    wanted = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in ByteLevelTokenizer(TOKENIZER).encode(texts)] == [w.ids for w in wanted]
+    assert wanted[1].ids == [50256]
+
+
 def test_every_document_of_a_large_batch_is_packed(spark):
     rows = pack_documents(spark.range(0, 1000, 1, 1).selectExpr("id doc_id", "concat('text ', id) text"), TOKENIZER).collect()
     assert sorted(r.doc_id for r in rows) == list(range(1000))
