@@ -38,7 +38,7 @@ _SPACE[[32, *range(9, 14)]] = True
 _FACTOR, _SHIFT = _draw.integers(0, 2**32, (2, ORDERS * DEPTH, 1), np.uint32)
 _FACTOR |= np.uint32(1)
 _BASE = 0x9E3779B97F4A7C15
-_POWERS, _INVERSE = (np.cumprod(np.append(np.uint64(1), np.full(BLOCK * 2, base, np.uint64)), dtype=np.uint64) for base in (_BASE, pow(_BASE, -1, 2**64)))
+_POWERS, _INVERSE = (np.cumprod(np.append(np.uint64(1), np.full(BLOCK, base, np.uint64)), dtype=np.uint64) for base in (_BASE, pow(_BASE, -1, 2**64)))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -50,18 +50,28 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word, from sums of letter values times powers of one base; long texts go block by block."""
-    found, at = [], 0
-    while at < len(text):
-        end = min(len(text), at + BLOCK)
-        while end < len(text) and not _SPACE[text[end]] and end - at < 2 * BLOCK:
-            end += 1
-        data = np.frombuffer(text, np.uint8, end - at, at)
+    found, part, length = [np.zeros(0, np.uint64)], 0, 0  # The sum and length so far of a word that a block's end cuts.
+    for at in range(0, len(text), BLOCK):
+        data = np.frombuffer(text, np.uint8, min(BLOCK, len(text) - at), at)
         gap = np.concatenate([[True], _SPACE[data], [True]])
         edges = np.flatnonzero(gap[1:] != gap[:-1])
+        start, end = edges[::2], edges[1::2]
         sums = np.concatenate([[np.uint64(0)], np.cumsum(_LETTER[data] * _POWERS[:len(data)])])
-        found.append(mixed((sums[edges[1::2]] - sums[edges[::2]]) * _INVERSE[edges[::2]]))
-        at = end
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        words = (sums[end] - sums[start]) * _INVERSE[start]
+        goes_on = length > 0 and not gap[1]
+        if goes_on:
+            words[0] = (part + int(words[0]) * pow(_BASE, length, 2**64)) % 2**64
+        elif length:
+            found.append(np.array([part], np.uint64))
+        if gap[-2]:
+            length = 0
+        else:
+            part, length = int(words[-1]), int(end[-1] - start[-1]) + (length if goes_on and len(words) == 1 else 0)
+            words = words[:-1]
+        found.append(words)
+    if length:
+        found.append(np.array([part], np.uint64))
+    return mixed(np.concatenate(found))
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightmart.llm.common import components
 from flightmart.llm.embeddings import embedding_links
 from flightmart.llm.fingerprints import fingerprint_documents
-from flightmart.llm.near_duplicates import shingles, similar_groups
+from flightmart.llm.near_duplicates import BLOCK, shingles, similar_groups, word_hashes
 from flightmart.llm.quality import quality_scores
 from flightmart.llm.repeated_lines import remove_repeated_passages
 from flightmart.llm.toxicity import TermAutomaton, toxicity_scores
@@ -51,6 +51,14 @@ def test_shingles_ignore_case_and_kind_of_space():
     assert len(shingles(None, 2)) == len(shingles(" \n", 2)) == 0 and len(shingles("one", 2)) == 1
 
 
+def test_a_word_longer_than_a_block_is_one_word():
+    blob = "abcdefg" * 700_000
+    assert len(word_hashes(f"one {blob} two".encode())) == 3
+    apart = [word_hashes(w.encode())[0] for w in ("one", blob, "two")]
+    for spaces in (1, BLOCK - 3, BLOCK - 2, 2 * BLOCK):
+        assert word_hashes(("one" + " " * spaces + blob + " two").encode()).tolist() == apart
+
+
 def test_repeated_passages_stay_once_and_the_rest_is_untouched(spark, words):
     draw = random.Random(9)
     line = lambda: " ".join(draw.choice(words) for _ in range(9)) + "."
