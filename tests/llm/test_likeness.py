@@ -76,8 +76,8 @@ def test_repeated_passages_stay_once_and_the_rest_is_untouched(spark, words):
 
 def test_lines_that_never_stood_together_before_stay(spark, words):
     draw = random.Random(12)
-    lines = [" ".join(draw.choice(words) for _ in range(7)) + ",\n" for _ in range(40)]
-    rows = [(i, line + "other words " + str(i)) for i, line in enumerate(lines)] + [(100, "".join(lines))]
+    lines = [" ".join(draw.choice(words) for _ in range(7)) + ",\n" for _ in range(300)]
+    rows = [(i, line + "other words " + str(i)) for i, line in enumerate(lines)] + [(1000, "".join(lines))]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, remove_repeated_passages(table).collect())) == rows
 
