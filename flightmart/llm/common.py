@@ -19,6 +19,8 @@ from flightmart.session import checkpoint_dir
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Characters, or ids, that a task works on at a time; a longer text goes alone.
+SLICE = 8_000_000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,6 +77,12 @@ def numbered(df: DataFrame, key: str, order: list[str | Column], size: str) -> D
         {"rank": F.col("rank") + F.col("n"), "before": F.col("before") + F.col("s")}).drop("part", "n", "s")
 
 
+def slices(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of consecutive runs that hold about SLICE in total."""
+    borders = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE, prepend=-1))
+    yield from zip(borders.tolist(), np.diff(borders, append=len(sizes)).tolist())
+
+
 def components(links: DataFrame) -> DataFrame:
     """Rows (node, component) for each node of the links (a, b): component is the smallest node reachable from it.
 
