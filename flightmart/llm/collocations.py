@@ -28,6 +28,8 @@ LONGEST = 4
 SCALE = 2_000_000
 #: Per cent of a phrase's occurrences within one longer phrase that make it a mere part of it.
 ABSORBED = 80
+#: Characters whose phrases a task counts at a time.
+COUNTED = 2_000_000
 #: Phrases that grow in one pass, all languages together.
 FRONTIER = 1_000_000
 #: Bits of a sieve, and of the parts that it is gathered in.
@@ -83,6 +85,11 @@ def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 > 0
 
 
+def among(ordered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes occur in a sorted array that holds some."""
+    return ordered[np.minimum(np.searchsorted(ordered, hashes), len(ordered) - 1)] == hashes
+
+
 def coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The words of all texts as places in a dictionary, with -1 where a piece or a text ends."""
     texts = pc.binary_join_element_wise(pc.ascii_lower(texts), pa.scalar("\n", texts.type), pa.scalar("", texts.type))
@@ -128,8 +135,8 @@ def phrase_counts(documents: DataFrame, sizes: dict[int, np.ndarray | None], fre
                 whole &= sound[k:k + rows]
             at = np.flatnonzero(whole)
             if shared[size].value is not None:
-                parts = hashes[size - 1]
-                at = at[np.isin(parts[at], shared[size].value) | np.isin(parts[at + 1], shared[size].value)]
+                wanted = among(shared[size].value, hashes[size - 1])
+                at = at[wanted[at] | wanted[at + 1]]
             if not len(at):
                 continue
             keys = codes[at].astype(np.int64)
@@ -146,10 +153,10 @@ def phrase_counts(documents: DataFrame, sizes: dict[int, np.ndarray | None], fre
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang in batch["lang"].unique().to_pylist():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.large_string())
-                for first, rows in slices(pc.utf8_length(texts).to_numpy(zero_copy_only=False)):
-                    yield from count(lang, texts.slice(first, rows))
+            for first, rows in slices(pc.utf8_length(batch["text"]).to_numpy(zero_copy_only=False), COUNTED):
+                few = batch.slice(first, rows)
+                for lang in few["lang"].unique().to_pylist():
+                    yield from count(lang, few["text"].filter(pc.equal(few["lang"], lang)).cast(pa.large_string()))
 
     return documents.mapInArrow(run, "lang string, phrase string, n long").groupBy(KEY).agg(F.sum("n").alias("f"))
 

@@ -77,9 +77,9 @@ def numbered(df: DataFrame, key: str, order: list[str | Column], size: str) -> D
         {"rank": F.col("rank") + F.col("n"), "before": F.col("before") + F.col("s")}).drop("part", "n", "s")
 
 
-def slices(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """First row and number of rows of consecutive runs that hold about SLICE in total."""
-    borders = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE, prepend=-1))
+def slices(sizes: np.ndarray, most: int = SLICE) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of consecutive runs that hold about ``most`` in total."""
+    borders = np.flatnonzero(np.diff(np.cumsum(sizes) // most, prepend=-1))
     yield from zip(borders.tolist(), np.diff(borders, append=len(sizes)).tolist())
 
 
