@@ -11,6 +11,16 @@ from flightmart.session import warehouse_dir
 from flightmart.sources.files import read_parquet_table
 
 
+class BuiltTables(str):
+    """A folder of raw tables whose fact and core tables are built already.
+
+    Jobs take it in place of the folder's path and then read the two tables instead of computing them.
+    """
+
+    facts: DataFrame
+    core: DataFrame
+
+
 def flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivered flight rows."""
     return read_parquet_table(spark, tables_dir, "flight_records")
@@ -34,6 +44,8 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flights_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flight fact table rows (enriched), computed from the raw tables."""
+    if isinstance(tables_dir, BuiltTables):
+        return tables_dir.facts
     return enrich_flights(flight_records(spark, tables_dir), carrier_lookup(carrier_codes(spark, tables_dir)))
 
 
@@ -43,6 +55,8 @@ def staged_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def core(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core flight rows computed from the raw tables."""
+    if isinstance(tables_dir, BuiltTables):
+        return tables_dir.core
     return core_flights(staged_flights(spark, tables_dir), airport_codes(spark, tables_dir))
 
 

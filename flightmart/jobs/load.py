@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from flightmart.jobs import common
 from flightmart.jobs.sqlparts import ENRICHED_CTE, with_enriched
 from flightmart.plans import audits
+from flightmart.plans.deliveries import Warehouse
 from flightmart.plans.flights import carrier_lookup, core_flights, enrich_flights, midnight_records, stg_flights
 from flightmart.plans.warehouse import build_warehouse as build_warehouse_tables
 from flightmart.plans.warehouse import materialize, read_flight_facts, write_partitioned
 from flightmart.schemas import STAGED_COLUMNS
 from flightmart.sources import staging
 from flightmart.sources.files import read_table
+from flightmart.streaming.board import read_delay_board, start_delay_board
 from flightmart.streaming.staging import stream_stage_flights as run_staging_stream
 
 # The year loaded by the single-year staging job and the range of the backfill job.
@@ -70,6 +72,19 @@ def stream_stage_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
                               base_path=tables_dir)
 
 
+def stream_airport_delay_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the board of departures and delays up to date with all flight files that have arrived; returns the board.
+
+    Running the job again goes on from the recorded progress.
+    """
+    source_key = hashlib.md5(source_uri(tables_dir).encode()).hexdigest()[:12]
+    root = os.path.join(common.job_dir(spark, "stream_airport_delay_board"), source_key)
+    query = start_delay_board(spark, os.path.join(tables_dir, "flight_file[s].parquet"), carrier_lookup(common.carrier_codes(spark, tables_dir)),
+                              common.airport_codes(spark, tables_dir), os.path.join(root, "board"), os.path.join(root, "_progress"), base_path=tables_dir)
+    query.awaitTermination()
+    return read_delay_board(spark, os.path.join(root, "board"))
+
+
 STREAM_STAGE_FLIGHTS_SQL = f"SELECT {', '.join(STAGED_COLUMNS)}, file_year FROM flight_records"
 
 
@@ -137,6 +152,13 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def load_delivered_year(spark: SparkSession, tables_dir: str, warehouse: str, year: int = 2007) -> DataFrame:
+    """Add one year's delivered files to the warehouse stored at ``warehouse``; returns its rows per month before and after."""
+    files = common.read_parquet_table(spark, tables_dir, "flight_files").where(F.col("file_year") == year)
+    carriers = carrier_lookup(common.carrier_codes(spark, tables_dir))
+    return Warehouse(spark, warehouse, carriers, common.airport_codes(spark, tables_dir)).load_files(files)
+
+
 def recover_midnight_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core rows of the flights that the core table lacks because a clock time just after midnight has one or two digits."""
     raw = midnight_records(common.flight_records(spark, tables_dir))

@@ -208,7 +208,7 @@ CHECK_MUTUALLY_EXCLUSIVE_RANGES_SQL = with_stg("SELECT 1").replace("\nSELECT 1",
 )
 SELECT TailNum, lower_bound, upper_bound,
   coalesce(lower_bound < upper_bound, false) AS lower_bound_to_upper_bound_okay,
-  CASE WHEN is_last THEN NULL ELSE coalesce(upper_bound <= nxt, false) END AS upper_bound_to_next_lower_bound_okay
+  is_last OR coalesce(upper_bound <= nxt, false) AS upper_bound_to_next_lower_bound_okay
 FROM n
 WHERE NOT coalesce(lower_bound < upper_bound, false) OR (NOT is_last AND NOT coalesce(upper_bound <= nxt, false))"""
 

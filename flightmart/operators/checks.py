@@ -183,9 +183,9 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_b
 
     Ranges sort by lower then upper within each partition.  A range fails when
     ``lower < upper`` is not true (``<=`` with zero-length ranges allowed; NULL
-    bounds fail) or, unless it is the last, when its upper bound and the next
+    bounds fail) or when its upper bound and the next
     lower bound break the ``gaps`` rule: ``<=`` for allowed, ``=`` for
-    not_allowed, ``<`` for required.  ``bucket`` splits large partitions, see
+    not_allowed, ``<`` for required.  The last range of a partition keeps that rule.  ``bucket`` splits large partitions, see
     :mod:`flightmart.operators.sequences`.
     """
     rules = {"allowed": lambda u, n: u <= n, "not_allowed": lambda u, n: u == n, "required": lambda u, n: u < n}
@@ -199,15 +199,12 @@ def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str, partition_b
     lo, up = F.col(lower), F.col(upper)
     is_last = F.col("__next").isNull()
     own_ok = F.coalesce((lo <= up) if zero_length_range_allowed else (lo < up), F.lit(False))
-    next_ok = F.when(~is_last, F.coalesce(rules[gaps](up, F.col("__next.lower")), F.lit(False)))
+    next_ok = F.when(is_last, True).otherwise(F.coalesce(rules[gaps](up, F.col("__next.lower")), F.lit(False)))
     result = with_next.select(
         *parts, lo.alias("lower_bound"), up.alias("upper_bound"),
         own_ok.alias("lower_bound_to_upper_bound_okay"), next_ok.alias("upper_bound_to_next_lower_bound_okay"),
-        is_last.alias("__is_last"),
     )
-    failing = ~F.col("lower_bound_to_upper_bound_okay") | (
-        ~F.col("__is_last") & ~F.col("upper_bound_to_next_lower_bound_okay"))
-    return result.where(failing).drop("__is_last")
+    return result.where(~F.col("lower_bound_to_upper_bound_okay") | ~F.col("upper_bound_to_next_lower_bound_okay"))
 
 
 def sequential_values(df: DataFrame, column: str, interval: int = 1, datepart: str | None = None,

@@ -31,19 +31,20 @@ def write_partitioned(df: DataFrame, target: str, partition_by: str = "FlightMon
     )
 
 
-def materialize(df: DataFrame, name: str, kind: str = "table", target: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, name: str, kind: str = "table", target: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Create or replace a view (lazy, registered under ``name``) or a table stored at ``target``.
 
     A table is written once and read back, so its consumers share the stored
-    result instead of recomputing the query.
+    result instead of recomputing the query.  ``partition_by`` gives each value of a column a folder.
     """
     if kind == "view":
         df.createOrReplaceTempView(name)
         return df.sparkSession.table(name)
     if kind != "table" or target is None:
         raise ValueError("a table needs kind='table' and a target path")
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target)
+    writer = df.write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(df.columns)
 
 
 def read_flight_facts(spark: SparkSession, target: str) -> DataFrame:
@@ -54,29 +55,15 @@ def read_flight_facts(spark: SparkSession, target: str) -> DataFrame:
     return df.select(*FLIGHT_FACT_COLUMNS)
 
 
-MART_TABLES = [
-    "dim_airports", "dim_carriers", "dim_dates", "fact_departures_yearly", "fact_departures_by_airport_year",
-    "fact_departure_delays_by_airport", "fact_delays_by_flight_num", "fact_most_departures_airport",
-]
+#: Notes on the deliveries that a warehouse has taken since it was built.
+LOG_SCHEMA = "load string, file_id long, done boolean"
 
 
-def build_warehouse(spark: SparkSession, raw: DataFrame, carrier_codes: DataFrame, airport_codes: DataFrame,
-                    out_dir: str) -> DataFrame:
-    """Stage, enrich and store the fact table, then the core table and the eight marts.
-
-    Each table is replaced whole, so a rerun (or a restart after a stop)
-    ends in the same state.  The core table is stored once and read back for
-    the marts.  Returns ``table_name`` and ``num_rows`` of every stored table.
-    """
-    root = out_dir.rstrip("/")
-    facts_path = f"{root}/flights_data"
-    write_partitioned(enrich_flights(raw, carrier_lookup(carrier_codes)), facts_path)
-    facts = read_flight_facts(spark, facts_path)
-    core = materialize(core_flights(stg_flights(facts), airport_codes), "core_flights", "table", f"{root}/core_flights")
+def store_marts(spark: SparkSession, root: str, airport_codes: DataFrame) -> dict[str, DataFrame]:
+    """Build the eight marts from the stored core table, replacing each whole; returns them by name, read back."""
+    core = spark.read.parquet(f"{root}/core_flights")
     airports_dim = marts.dim_airports(airport_codes)
     outputs = {
-        "enrich_flights_load": facts,
-        "core_flights": core,
         "dim_airports": airports_dim,
         "dim_carriers": marts.dim_carriers(core),
         "dim_dates": marts.dim_dates(core),
@@ -86,11 +73,23 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, carrier_codes: DataFram
         "fact_delays_by_flight_num": marts.fact_delays_by_flight_num(core),
         "fact_most_departures_airport": marts.fact_most_departures_airport(core, airports_dim),
     }
-    counts = []
-    for name, df in outputs.items():
-        if name in ("enrich_flights_load", "core_flights"):
-            stored = df
-        else:
-            stored = materialize(df, name, "table", f"{root}/{name}")
-        counts.append((name, stored.count()))
-    return spark.createDataFrame(counts, "table_name string, num_rows bigint")
+    return {name: materialize(df, name, "table", f"{root}/{name}") for name, df in outputs.items()}
+
+
+def build_warehouse(spark: SparkSession, raw: DataFrame, carrier_codes: DataFrame, airport_codes: DataFrame,
+                    out_dir: str) -> DataFrame:
+    """Stage, enrich and store the fact table, then the core table and the eight marts.
+
+    Each table is replaced whole, so a rerun (or a restart after a stop)
+    ends in the same state; deliveries loaded since the last build are forgotten first.  The core
+    table is stored once, by month, and read back for
+    the marts.  Returns ``table_name`` and ``num_rows`` of every stored table.
+    """
+    root = out_dir.rstrip("/")
+    facts_path = f"{root}/flights_data"
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("overwrite").parquet(f"{root}/delivery_log")
+    write_partitioned(enrich_flights(raw, carrier_lookup(carrier_codes)), facts_path)
+    facts = read_flight_facts(spark, facts_path)
+    core = materialize(core_flights(stg_flights(facts), airport_codes), "core_flights", "table", f"{root}/core_flights", "flight_month")
+    outputs = {"enrich_flights_load": facts, "core_flights": core} | store_marts(spark, root, airport_codes)
+    return spark.createDataFrame([(name, df.count()) for name, df in outputs.items()], "table_name string, num_rows bigint")

@@ -64,8 +64,8 @@ def test_mutually_exclusive_ranges(spark):
     df = spark.createDataFrame(
         [(1, 0, 5), (1, 5, 7), (1, 6, 8), (1, 9, 9), (2, 1, 2), (2, None, 3), (3, 4, 3)], "p int, lo int, hi int")
     out = rows(checks.mutually_exclusive_ranges(df, "lo", "hi", partition_by=["p"]))
-    assert (1, 5, 7, True, False) in out and (1, 9, 9, False, None) in out
-    assert (2, None, 3, False, False) in out and (3, 4, 3, False, None) in out
+    assert (1, 5, 7, True, False) in out and (1, 9, 9, False, True) in out
+    assert (2, None, 3, False, False) in out and (3, 4, 3, False, True) in out
     assert (1, 0, 5, True, True) not in out
 
 
