@@ -5,6 +5,10 @@ run of signature values.  In each order a text's candidates are its neighbours w
 regions those that share a short prefix, in dense ones those that share a long one, so the depth adapts to the
 region and no region's pairs are ever enumerated.  A few bytes of signature per row drop most
 false candidates at once; the others are compared on their whole sets.  Equal sets are one node, whatever their number.
+
+A text in a dense region, such as a template among thousands of filled-in copies, has more partners than neighbours.  Groups of candidates that hold
+more texts than the neighbours of one, and are not linked throughout, are therefore finished exactly: every text outside the group's largest component is compared
+with all others of the group, tile by tile.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ DEPTH, SHARED = 6, 3
 REACH = 5
 #: Signature values, one byte each, that travel with a row, and how many of them must agree: for a similarity of 0.8 fewer do in one of 10,000 pairs.
 GLIMPSE, AGREE = 48, 27
+#: Texts, and bytes of their sets, in a tile; and distinct shingles compared at a time.
+TILE, TILE_BYTES, COLUMNS = 1024, 16_000_000, 4096
 #: Bytes of text hashed at a time.
 BLOCK = 1 << 20
 
@@ -112,6 +118,68 @@ def neighbours(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carried = rows.iloc[-REACH:]
 
 
+def shared_members(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of each set of ``x`` with each of ``y``, by products of their incidence matrices."""
+    common = np.intersect1d(np.concatenate(x), np.concatenate(y))
+    sizes = np.zeros((len(x), len(y)), np.int64)
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        members, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [*map(len, sets)])
+        at = np.minimum(np.searchsorted(common, members), len(common) - 1)
+        found = common[at] == members
+        return row[found], at[found]
+
+    if len(common):
+        (x_row, x_at), (y_row, y_at) = places(x), places(y)
+        for start in range(0, len(common), COLUMNS):
+            left, right = np.zeros((len(x), COLUMNS), np.float32), np.zeros((len(y), COLUMNS), np.float32)
+            for matrix, row, at in ((left, x_row, x_at), (right, y_row, y_at)):
+                here = (at >= start) & (at < start + COLUMNS)
+                matrix[row[here], at[here] - start] = 1
+            sizes += (left @ right.T).astype(np.int64)
+    return sizes
+
+
+def linked_in_tile(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links of the open texts of a tile with all others in it, each text hung on the smallest one that links lead to."""
+    x, y = rows[rows.is_open], rows[~rows.is_open]
+    if not len(x) or not len(y):
+        return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+    sets = [[np.frombuffer(m, np.uint64) for m in side.members] for side in (x, y)]
+    both = shared_members(*sets)
+    union = np.array([*map(len, sets[0])])[:, None] + np.array([*map(len, sets[1])]) - both
+    links = 100 * both >= percent * union
+    least, other, far = x.node.to_numpy().copy(), y.node.to_numpy().copy(), np.iinfo(np.int64).max
+    before = -1
+    while before != (before := int(least.sum()) + int(other.sum())):  # Both only ever fall.
+        least = np.minimum(least, np.where(links, other, far).min(axis=1))
+        other = np.minimum(other, np.where(links, least[:, None], far).min(axis=0))
+    found = pd.DataFrame({"a": np.concatenate([x.node, y.node]), "b": np.concatenate([least, other])})
+    return found[found.a != found.b]
+
+
+def links_within_dense_groups(pairs: DataFrame, joined: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of dense groups of candidates.
+
+    ``pairs`` has the candidates, ``joined`` the components that confirmed ones form and ``members`` the sets.  A group's tiles go to many tasks, and none holds more than
+    two tiles of sets.
+    """
+    rows = components(pairs).withColumnRenamed("component", "dense").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = rows.groupBy("dense", "component").agg(F.count("*").alias("n"))
+    groups = parts.groupBy("dense").agg(F.sum("n").alias("n"), F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest"))
+    wanted = stored(rows.join(groups.where((F.col("parts") > 1) & (F.col("n") > REACH + 1)).select("dense", "largest"), "dense").withColumn(
+        "is_open", F.col("component") != F.col("largest")).select("node", "dense", "is_open").join(members, "node"), "dense")
+    count = lambda open_only: F.ceil(F.greatest(*(F.sum(F.when(F.col("is_open") | F.lit(not open_only), size)) / most for size, most in ((F.lit(1), TILE), (F.length("members"), TILE_BYTES))))).cast("int")
+    tiles = wanted.groupBy("dense").agg(count(False).alias("all_tiles"), count(True).alias("open_tiles"))
+    # An open text meets every tile of its group; every text, the open ones too, meets the tiles of open texts.
+    placed = wanted.join(tiles, "dense")
+    own = lambda tiles: F.pmod(F.xxhash64("node"), F.col(tiles)).cast("int")
+    each = lambda tiles: F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
+    left = placed.where("is_open").select("dense", own("open_tiles").alias("i"), each("all_tiles").alias("j"), "node", "is_open", "members")
+    right = placed.select("dense", each("open_tiles").alias("i"), own("all_tiles").alias("j"), "node", F.lit(False).alias("is_open"), "members")
+    return left.unionByName(right).groupBy("dense", "i", "j").applyInPandas(lambda rows: linked_in_tile(rows, percent), "a long, b long")
+
+
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (id, n_shingles, component_id, kept), one per row of ``documents``.
 
@@ -161,6 +229,8 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, id_c
     members = stored(members.join(sets.select("node", "set_id"), ["node", "set_id"]).dropDuplicates(["node"]).select("node", "members"), "members")
     compared = pairs.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b").select("a", "b", "x", "y")
     joined = components(compared.mapInPandas(confirm, "a long, b long"))
+    more = links_within_dense_groups(pairs, joined, members, percent)
+    joined = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     groups = sets.join(joined, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     return sketches.select("id", "n_shingles", "set_id").join(groups, "set_id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")).withColumn(
