@@ -33,7 +33,7 @@ COUNTED = 2_000_000
 #: Phrases that grow in one pass, all languages together.
 FRONTIER = 1_000_000
 #: Bits of a sieve, and of the parts that it is gathered in.
-BITS, PART = 1 << 27, 1 << 20
+BITS, PART = 1 << 26, 1 << 20
 BREAKS = ".,;:!?\v\f\r"
 KEY = ["lang", "phrase"]
 
