@@ -177,7 +177,8 @@ def links_within_dense_groups(pairs: DataFrame, joined: DataFrame, members: Data
     each = lambda tiles: F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
     left = placed.where("is_open").select("dense", own("open_tiles").alias("i"), each("all_tiles").alias("j"), "node", "is_open", "members")
     right = placed.select("dense", each("open_tiles").alias("i"), own("all_tiles").alias("j"), "node", F.lit(False).alias("is_open"), "members")
-    return left.unionByName(right).groupBy("dense", "i", "j").applyInPandas(lambda rows: linked_in_tile(rows, percent), "a long, b long")
+    # Dealt by tile: Spark would otherwise leave all tiles of a group in the task that holds the group.
+    return left.unionByName(right).repartition("dense", "i", "j").groupBy("dense", "i", "j").applyInPandas(lambda rows: linked_in_tile(rows, percent), "a long, b long")
 
 
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
