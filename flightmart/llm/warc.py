@@ -1,7 +1,8 @@
 """Write web pages as sharded WARC archives and read them back.
 
-Pages are sorted by id and cut into shards of equal row counts, so a rerun makes the same files on any cluster.
-A shard rolls over to a new file by compressed size.  Files are written under temporary names; a manifest lists
+Pages are sorted by id and cut into shards of equal payload, so a rerun makes the same files on any cluster.
+Which pages repeat another's payload is settled on ids and digests alone; the pages themselves are shuffled once, to
+their shards.  A shard rolls over to a new file by compressed size.  Files are written under temporary names; a manifest lists
 those of the attempts that succeeded, and only they are renamed into place.  Both steps can be repeated
 after an executor is lost.
 """
@@ -22,11 +23,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.llm.common import new_folder, numbered, table
+from flightmart.llm.common import new_folder, numbered, stored, table
 
-PAGES_PER_SHARD = 20_000
+#: Payload in a shard, which one task writes.
+SHARD_BYTES = 128 << 20
 #: A file is closed once its compressed size reaches this.
 ROLL_BYTES = 32 << 20
+#: Most tasks that read archives back.
+READERS = 10_000
 #: Every record carries this date unless another is given, so that reruns agree.
 DATE = "2000-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -66,7 +70,13 @@ def read_records(file: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], byte
         yield head, block
 
 
-def write_warc(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> DataFrame:
+def revisits(digests: DataFrame, least: int) -> DataFrame:
+    """Rows (page_id, sha, refers_to): the pages that repeat the payload of a page with a larger id; payloads under ``least`` bytes never count."""
+    responses = digests.filter(F.col("size") >= least).groupBy("sha").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).filter("copies > 1")
+    return digests.select("page_id", "sha").join(responses, "sha").filter("page_id != refers_to").select("page_id", "sha", "refers_to").distinct()
+
+
+def write_warc(pages: DataFrame, folder: str, revisit_bytes: int = 0, shard_bytes: int = SHARD_BYTES, roll_bytes: int = ROLL_BYTES) -> DataFrame:
     """Write rows (page_id, url, html) to ``folder``, a URI that all executors reach; return the manifest (file, records, bytes).
 
     Of pages with equal payloads of at least ``revisit_bytes`` bytes the one with the largest page_id is a response and
@@ -74,24 +84,24 @@ def write_warc(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> DataFra
     left out; other columns are ignored; an empty table makes an empty manifest.
     """
     rows = pages.filter("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.withColumn("payload_sha", F.sha1("html"))
-    kept = rows.filter(F.octet_length("html") >= revisit_bytes).groupBy("payload_sha").agg(
-        F.max("page_id").alias("response"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
+    digests = stored(rows.select("page_id", F.sha1("html").alias("sha"), F.octet_length("html").cast("long").alias("size")), "digests")
     # One id for each shard reaches the driver.
-    starts = numbered(rows.select(F.lit(0).alias("all"), "page_id"), "all", ["page_id"], "all").filter(F.col("rank") % PAGES_PER_SHARD == 0)
-    bounds = np.array(sorted(r.page_id for r in starts.select("page_id").collect()), np.int64)
+    placed = numbered(digests.select(F.lit(0).alias("all"), "page_id", "size"), "all", ["page_id"], "size")
+    starts = placed.groupBy(F.floor(F.col("before") / shard_bytes)).agg(F.min("page_id").alias("start")).select("start").distinct()
+    bounds = np.array(sorted(r.start for r in starts.collect()), np.int64)
 
     @F.pandas_udf("int")
     def shard_of(ids: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, ids, side="right") - 1)
 
-    rows = rows.join(kept, "payload_sha", "left").withColumn("shard", shard_of("page_id")).select(
-        "shard", "page_id", "url", "html", F.when(F.col("response") != F.col("page_id"), F.col("response")).alias("refers_to"))
-    rows = rows.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "html")
+    # A note before its page tells the writer that the page is a revisit.
+    notes = revisits(digests, revisit_bytes).withColumn("note", F.lit(True))
+    rows = rows.withColumn("note", F.lit(False)).unionByName(notes, allowMissingColumns=True).withColumn("refers_to", F.coalesce("refers_to", F.lit(0)))
+    rows = rows.withColumn("shard", shard_of("page_id")).repartitionById(max(1, len(bounds)), "shard").sortWithinPartitions("page_id", F.desc("note"), "url", "html")
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = fs.FileSystem.from_uri(folder)
-        attempt, out, name, shard, roll, count = uuid.uuid4().hex, None, None, None, 0, 0
+        attempt, out, name, roll, count, noted = uuid.uuid4().hex, None, None, 0, 0, {}
 
         def close():
             size = out.tell()
@@ -100,14 +110,18 @@ def write_warc(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> DataFra
 
         for batch in batches:
             for r in batch.itertuples():
-                if out is not None and (r.shard != shard or out.tell() >= ROLL_BYTES):
+                if r.note:
+                    noted = {k: v for k, v in noted.items() if k[0] == r.page_id} | {(r.page_id, r.sha): r.refers_to}
+                    continue
+                if out is not None and out.tell() >= roll_bytes:
                     yield close()
-                    out, roll = None, roll + 1 if r.shard == shard else 0
+                    out, roll = None, roll + 1
                 if out is None:
-                    shard, count, name = r.shard, 0, f"part-{r.shard:06d}-{roll:04d}.warc.gz"
+                    count, name = 0, f"part-{r.shard:06d}-{roll:04d}.warc.gz"
                     out = store.open_output_stream(f"{base}/{name}.{attempt}.tmp", compression=None)
-                refers = None if pd.isna(r.refers_to) else int(r.refers_to)
-                out.write(gzip.compress(record(r.page_id, r.url, r.html.encode("utf-8", "surrogatepass"), refers), 6, mtime=0))
+                payload = r.html.encode("utf-8", "surrogatepass")
+                refers = noted.get((r.page_id, hashlib.sha1(payload).hexdigest())) if noted else None
+                out.write(gzip.compress(record(r.page_id, r.url, payload, refers), 6, mtime=0))
                 count += 1
         if out is not None:
             yield close()
@@ -133,6 +147,7 @@ def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
 
     Files are read as streams, a record at a time.  html is null for revisits.
     """
+    # Frames of Python objects keep large ids exact beside nulls.
     fields = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "html"]
 
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -152,11 +167,11 @@ def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
                         rows.append((number(head["WARC-Record-ID"]), size, stated, kind, refers and number(refers), head.get("WARC-Target-URI"),
                                      payload.decode("utf-8", "replace") if kind == "response" else None))
                         if len(rows) == 500:
-                            yield pd.DataFrame(rows, columns=fields).astype({"refers_to": "Int64"})
+                            yield pd.DataFrame(rows, columns=fields, dtype=object)
                             rows = []
-                yield pd.DataFrame(rows, columns=fields).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=fields, dtype=object)
 
-    return manifest.select("file").repartition("file").mapInPandas(
+    return manifest.select("file").repartition(min(max(1, manifest.count()), READERS)).mapInPandas(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, html string")
 
 

@@ -132,3 +132,18 @@ def test_archives_read_back_as_written(spark):
     assert all(rows[i].html == html[i] for i in (1, 3, 4, 5)) and rows[0].payload_bytes == len(html[0].encode())
     empty = new_folder(spark, "archive-test")
     assert read_warc(write_warc(pages.limit(0), empty), empty).count() == 0
+
+
+def test_archives_of_many_shards_and_files(spark):
+    """Ids beyond 2^53, an id used twice with other payloads, and a third of all pages alike."""
+    far = 1 << 60
+    pages = [(far + i, None, "the same page" if i % 3 == 0 else f"page {i % 500} " * 20) for i in range(2000)] + [(far + 7, None, "the same page"), (far + 7, None, "its own")]
+    folder = new_folder(spark, "archive-test")
+    manifest = write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, revisit_bytes=10, shard_bytes=50_000, roll_bytes=5_000)
+    found = read_warc(manifest, folder)
+    assert manifest.count() > 8 and found.rdd.getNumPartitions() == manifest.count()
+    largest = {}
+    for page, _, html in pages:
+        largest[html] = max(page, largest.get(html, page))
+    expected = Counter((page, len(html), None if len(html) < 10 or largest[html] == page else largest[html]) for page, _, html in pages)
+    assert Counter((r.page_id, r.payload_bytes, r.refers_to) for r in found.collect()) == expected
