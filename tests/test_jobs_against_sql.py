@@ -8,9 +8,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from flightmart.jobs import gate, load, model, quality, reports, tables, web
+from flightmart.jobs import connections, gate, load, model, quality, reports, tables, web
 
-MODULES = [gate, model, reports, load, quality, tables, web]
+MODULES = [connections, gate, model, reports, load, quality, tables, web]
 TABLES = ["flight_records", "carrier_codes", "airport_codes", "plane_data", "pages"]
 
 
