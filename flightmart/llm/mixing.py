@@ -2,23 +2,22 @@
 
 The mix is cut into equal blocks of words.  Each block in turn goes to the source with the highest
 quotient target / (2 * blocks so far + 1), so every output shard, a run of consecutive blocks, has an integer
-quota per source close to the targets.  A source's blocks are then stretched or shrunk to its target, which even a source too small for
-a block thus meets to the word.  Within a source documents stand in a seeded order, and the
+quota per source close to the targets.  A block is a small part of the smallest target, so that a source of any size
+wins blocks of its own.  Within a source documents stand in a seeded order, and the
 source's blocks are taken along that order, starting again at its end when the source is repeated.
 """
 
 from __future__ import annotations
 
 import heapq
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.llm.common import WORD, numbered, stored, table
 
-#: Blocks in the whole mix; a source's share of a shard is met to about half a block.
-BLOCKS = 40_000
+#: Blocks that the smallest target holds; it is met to about half a block, larger ones more closely still.
+FINENESS = 1_000
 
 
 def capped_targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
@@ -37,26 +36,37 @@ def capped_targets(sizes: list[int], weights: list[float], total: float, most: f
     return targets
 
 
-def apportion(targets: list[float], blocks: int, shards: int) -> list[list[int]]:
-    """Blocks of each source in each shard, by highest quotients; shards differ by at most one block in total."""
-    heap = [(-t, i, 0) for i, t in enumerate(targets) if t > 0]
+def apportion(targets: list[float], blocks: int) -> list[int]:
+    """How many of the first ``blocks`` blocks each source wins by highest quotients; of equal quotients the first source's counts more.
+
+    A source has won all blocks whose quotient is above a level when it holds (target / level + 1) / 2 of them, rounded down.  A level that
+    gives out no more than there are thus settles all blocks but about two for each source, which are dealt one by one.
+    """
+    total = sum(targets)
+    if not total:
+        return [0] * len(targets)
+    inverse = max(0.0, 2 * blocks - len(targets)) / total
+    # One less than the level gives, so that rounding never deals a block too many.
+    won = [max(0, int((t * inverse + 1) / 2) - 1) for t in targets]
+    heap = [(-t / (2 * n + 1), i) for i, (t, n) in enumerate(zip(targets, won)) if t > 0]
     heapq.heapify(heap)
-    quotas = [[0] * len(targets) for _ in range(shards)]
-    for block in range(blocks if heap else 0):
-        _, i, had = heap[0]
-        quotas[block * shards // blocks][i] += 1
-        heapq.heapreplace(heap, (-targets[i] / (2 * had + 3), i, had + 1))
-    return quotas
+    for _ in range(blocks - sum(won)):
+        i = heap[0][1]
+        won[i] += 1
+        heapq.heapreplace(heap, (-targets[i] / (2 * won[i] + 1), i))
+    return won
 
 
-def word_quotas(target: float, blocks: list[int], limit: int) -> list[int]:
-    """Words of a source up to each shard's end, from its blocks in each shard; without any block every shard gets an equal part.
+def word_quotas(targets: list[float], limits: list[int], shards: int) -> list[list[int]]:
+    """Words of each source up to each shard's end: the blocks it has won by then, the last one cut where the source's limit ends.
 
-    They come to the rounded target, one word at least for any target above 0, and never exceed ``limit``.
+    A source whose target is too small to win any block gets one in the last shard.
     """
-    words = min(max(round(target), int(target > 0)), limit)
-    shares = blocks if sum(blocks) else [1] * len(blocks)
-    return [words * so_far // sum(shares) for so_far in accumulate(shares)]
+    words = max(1, int(min((t for t in targets if t > 0), default=0) / FINENESS))
+    blocks = round(sum(targets) / words)
+    ends = [apportion(targets, blocks * (shard + 1) // shards) for shard in range(shards)]
+    ends[-1] = [max(won, int(target > 0)) for won, target in zip(ends[-1], targets)]
+    return [[min(won * words, limit) for won in source] for source, limit in zip(zip(*ends), limits)]
 
 
 def mix_sources(documents: DataFrame, weights: list[float], most: float = 3.0, shards: int = 8, seed: int = 0,
@@ -76,8 +86,7 @@ def mix_sources(documents: DataFrame, weights: list[float], most: float = 3.0, s
     sizes = [r["size"] for r in found]
     total = sum(sizes)
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(found))], total, most)
-    quotas = zip(*apportion(targets, BLOCKS, shards))
-    ends = [word_quotas(target, list(blocks), int(most * n)) for target, blocks, n in zip(targets, quotas, sizes)]
+    ends = word_quotas(targets, [int(most * n) for n in sizes], shards)
     plan = documents.sparkSession.createDataFrame(
         [(i, r.source, sizes[i], targets[i], ends[i], ends[i][-1] // max(1, sizes[i]), ends[i][-1] % max(1, sizes[i])) for i, r in enumerate(found)],
         "number int, source string, source_size long, target double, quotas array<long>, passes long, rest long")

@@ -48,7 +48,26 @@ def test_a_group_larger_than_a_shard_is_split(spark):
 def test_targets_stop_at_the_cap_and_share_the_rest():
     assert capped_targets([10, 100, 100], [1, 1, 1], 210, 3) == [30, 90, 90]
     assert capped_targets([0, 10], [5, 1], 10, 3) == [0, 10]
-    assert [sum(q) for q in zip(*apportion([50.0, 30.0, 20.0], 100, 4))] == [50, 30, 20]
+    assert apportion([50.0, 30.0, 20.0], 100) == [50, 30, 20]
+
+
+def test_blocks_go_to_the_highest_quotients():
+    draw = random.Random(3)
+    for _ in range(200):
+        targets = [draw.choice([0, 1, 2, 2, 7.5, draw.uniform(0, 5000)]) for _ in range(draw.randint(1, 9))]
+        blocks = draw.randint(0, 400)
+        quotients = sorted((-t / (2 * n + 1), i) for i, t in enumerate(targets) if t for n in range(blocks))[:blocks]
+        assert apportion(targets, blocks) == [sum(i == source for _, i in quotients) for source in range(len(targets))]
+    large = apportion([3e12, 1e12, 5.0], 4 * 10**12 + 5)
+    assert sum(large) == 4 * 10**12 + 5 and large[2] == 5
+
+
+def test_what_is_taken_comes_from_the_blocks_won(documents, monkeypatch):
+    monkeypatch.setattr("flightmart.llm.mixing.apportion", lambda targets, blocks: [blocks // 4] * len(targets))
+    taken = Counter()
+    for r in mix_sources(documents, [1], most=100).collect():
+        taken[r.source] += r.taken
+    assert len(taken) == 4 and len(set(taken.values())) == 1
 
 
 def test_mix_takes_each_source_near_its_target(spark, documents):
