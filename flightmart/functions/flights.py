@@ -47,14 +47,10 @@ def format_hhmm(c: ColumnOrName) -> Column:
 
     Three characters 'hmm' give '0h:mm', four characters 'hhmm' give 'hh:mm';
     any other length gives NULL.  No range check: '2400' gives '24:00'.
-    The text is bound once (one-element array) so an inlined input is
-    evaluated once.
+    The text is referenced only twice, so that it stays cheap where Catalyst inlines it.
     """
-    def fmt(t: Column) -> Column:
-        padded = F.lpad(t, 4, "0")
-        return F.when(F.length(t).isin(3, 4), F.concat_ws(":", padded.substr(1, 2), padded.substr(3, 2)))
-
-    return F.transform(F.array(_col(c)), fmt)[0]
+    c = _col(c)
+    return F.when(F.length(c).isin(3, 4), F.overlay(F.lpad(c, 4, "0"), F.lit(":"), F.lit(3), F.lit(0)))
 
 
 def clock_parts_valid(raw_clock: ColumnOrName) -> Column:
@@ -100,10 +96,10 @@ def valid_clock(hh_mm: ColumnOrName) -> Column:
 
 def local_datetime(date: ColumnOrName, hh_mm: ColumnOrName) -> Column:
     """Zone-less timestamp of the date at the 'hh:mm' clock time; NULL if either is missing."""
-    d = _col(date)
-    return F.try_make_timestamp_ntz(
-        F.year(d), F.month(d), F.dayofmonth(d), clock_hour(hh_mm), clock_minute(hh_mm), F.lit(0)
-    )
+    d, c = _col(date), _col(hh_mm)
+    # Text without ':' has no minute, so the hour needs no check of its own.
+    hour, minute = F.substring_index(c, ":", 1).try_cast("int"), F.get(F.split(c, ":"), F.lit(1)).try_cast("int")
+    return F.try_make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), hour, minute, F.lit(0))
 
 
 def delay_status(dep_delay: ColumnOrName, arr_delay: ColumnOrName) -> Column:
