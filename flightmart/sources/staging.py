@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from flightmart.plans.flights import drop_unused_columns
 from flightmart.schemas import RAW_SCHEMA, STAGED_COLUMNS
+from flightmart.sources.folders import write_folders
 
 STORE_SCHEMA = T.StructType([
     *(T.StructField(name, RAW_SCHEMA[name].dataType) for name in STAGED_COLUMNS),
@@ -25,16 +26,11 @@ STORE_SCHEMA = T.StructType([
 
 
 def _write_years(staged: DataFrame, out_dir: str, first_year: int, last_year: int) -> None:
-    # No shuffle: files arrive grouped by year, so each task writes the few
+    # Neither shuffled nor sorted: files arrive grouped by year, so each task writes the few
     # year folders its input split touches.
     years = staged.sparkSession.range(first_year, last_year + 1, numPartitions=1)
     markers = years.select(F.lit(True).alias("is_marker"), F.col("id").cast("int").alias("file_year"))
-    (
-        staged.unionByName(markers, allowMissingColumns=True).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_year")
-        .parquet(out_dir)
-    )
+    write_folders(staged.unionByName(markers, allowMissingColumns=True), out_dir, "file_year", only_found=True)
 
 
 def stage_year(spark: SparkSession, raw: DataFrame, out_dir: str, year: int) -> DataFrame:

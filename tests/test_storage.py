@@ -1,8 +1,10 @@
 import glob
 import os
 import tempfile
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from flightmart.plans.warehouse import build_warehouse, read_flight_facts, write
 from flightmart.schemas import STAGED_COLUMNS
 from flightmart.sources import staging
 from flightmart.sources.files import read_flights_csv, read_table
+from flightmart.sources.folders import write_folders
 from flightmart.streaming.staging import stream_stage_flights
 
 
@@ -138,3 +141,26 @@ def test_approximate_percentiles_are_within_one_percent(spark, tiny_dir):
             slack = max(1, int(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(vals) if v == row[col]]
             assert any(abs(rk - exact_rank) <= slack for rk in ranks)
+
+
+def test_folders_are_written_while_a_task_still_reads(spark, scratch_dir):
+    target = os.path.join(fresh(scratch_dir), "years")
+
+    def written():
+        return any(name.endswith(".parquet") for _, _, names in os.walk(target) for name in names)
+
+    def rows(_):
+        yield pd.DataFrame({"found": False, "year": np.arange(200_000) % 3})
+        # A task that sorts its rows first writes nothing before it has read the last one.
+        for _ in range(100):
+            if written():
+                break
+            time.sleep(0.1)
+        yield pd.DataFrame({"found": [written()], "year": [3]})
+
+    write_folders(spark.range(1, numPartitions=1).mapInPandas(rows, "found boolean, year int"), target, "year")
+    stored = spark.read.parquet(target)
+    assert stored.where("year = 3").first().found
+    assert sorted(tuple(r) for r in stored.groupBy("year").count().collect()) == [(0, 66667), (1, 66667), (2, 66666), (3, 1)]
+    write_folders(spark.sql("SELECT true AS found, 1 AS year"), target, "year", only_found=True)
+    assert sorted(tuple(r) for r in spark.read.parquet(target).groupBy("year").count().collect()) == [(0, 66667), (1, 1), (2, 66666), (3, 1)]
