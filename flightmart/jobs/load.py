@@ -20,7 +20,7 @@ from flightmart.plans import audits
 from flightmart.plans.deliveries import Warehouse
 from flightmart.plans.flights import carrier_lookup, core_flights, enrich_flights, midnight_records, stg_flights
 from flightmart.plans.warehouse import build_warehouse as build_warehouse_tables
-from flightmart.plans.warehouse import materialize, read_flight_facts, write_partitioned
+from flightmart.plans.warehouse import materialize, store_flight_facts
 from flightmart.schemas import STAGED_COLUMNS
 from flightmart.sources import staging
 from flightmart.sources.files import read_table
@@ -110,8 +110,7 @@ def flight_facts_path(spark: SparkSession) -> str:
 def enrich_flights_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich the raw records and store the flight fact table partitioned by month."""
     target = flight_facts_path(spark)
-    write_partitioned(common.flights_data(spark, tables_dir), target)
-    return read_flight_facts(spark, target)
+    return store_flight_facts(common.flight_records(spark, tables_dir), carrier_lookup(common.carrier_codes(spark, tables_dir)), target)
 
 
 ENRICH_FLIGHTS_LOAD_SQL = with_enriched("SELECT * FROM enriched")
@@ -132,7 +131,7 @@ def scan_flights_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table is loaded into a folder of its own, so other results that read the warehouse's fact table stay valid.
     """
     target = os.path.join(common.job_dir(spark, "scanned_flights_data"), uuid.uuid4().hex)
-    write_partitioned(common.flights_data(spark, tables_dir), target)
+    store_flight_facts(common.flight_records(spark, tables_dir), carrier_lookup(common.carrier_codes(spark, tables_dir)), target)
     origins = busiest_origins(common.flight_records(spark, tables_dir))
     from flightmart.plans.flights import FLIGHT_FACT_COLUMNS
 

@@ -73,15 +73,21 @@ def carrier_lookup(carrier_codes: DataFrame) -> DataFrame:
     return carrier_codes.select(F.col("Code").alias("CarrierCode"), F.col("Description").alias("CarrierDescription"))
 
 
-def enrich_flights(staged: DataFrame, carriers: DataFrame) -> DataFrame:
+def enrich_flights(staged: DataFrame, carriers: DataFrame, by_month: bool = False) -> DataFrame:
     """The flight fact table: parsed rows with date, formatted clocks, carrier name and month.
 
     ``carriers`` has CarrierCode and CarrierDescription.  The join is inner and
     exact, so unknown carriers drop and a repeated code gives one row per
     description.  FlightDate is NULL for impossible days.
+
+    With ``by_month`` rows are first spread by range over month, origin, date and flight number, as storing
+    them by month needs; the derived columns are added after that and do not cross the network.
     """
     # The lookup is joined on the code as delivered: 'NA' is a carrier there, not a missing value.
     parsed = parse_staged(staged, F.col("UniqueCarrier").alias("delivered_carrier"))
+    if by_month:
+        date = flight_date("Year", "Month", "DayofMonth")
+        parsed = parsed.repartitionByRange(flight_month(date), "Origin", date, "FlightNum")
     with_parts = parsed.select(
         *STAGED_COLUMNS,
         flight_date("Year", "Month", "DayofMonth").alias("FlightDate"),

@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from flightmart.plans import marts
 from flightmart.plans.flights import carrier_lookup, core_flights, enrich_flights, stg_flights
+from flightmart.sources.folders import write_folders
 
 
 def write_partitioned(df: DataFrame, target: str, partition_by: str = "FlightMonth",
                       cluster_by: tuple[str, ...] = ("Origin",), spread_by: tuple[str, ...] = ("FlightDate", "FlightNum"),
-                      max_records_per_file: int = 5_000_000) -> None:
+                      max_records_per_file: int = 5_000_000, spread: bool = True) -> None:
     """Replace the table at ``target``, partitioned by month and sorted by origin inside each partition.
 
     Rows are range-partitioned on (month, origin, spread columns): each task
     gets a contiguous slice, so a month folder holds few files that together
     run in origin order, and the spread columns let a hot (month, origin) pair
     span several tasks instead of one.  Files are sorted by origin, so Parquet
-    statistics let an origin filter skip row groups.
+    statistics let an origin filter skip row groups.  ``spread=False`` takes rows
+    that are range-partitioned so already.
     """
     order = [partition_by, *cluster_by]
     (
-        df.repartitionByRange(*order, *spread_by)
+        (df.repartitionByRange(*order, *spread_by) if spread else df)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
@@ -42,11 +44,19 @@ def materialize(df: DataFrame, name: str, kind: str = "table", target: str | Non
         return df.sparkSession.table(name)
     if kind != "table" or target is None:
         raise ValueError("a table needs kind='table' and a target path")
-    writer = df.write.mode("overwrite")
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(target)
+    if partition_by:
+        write_folders(df, target, partition_by)
+    else:
+        df.write.mode("overwrite").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target).select(df.columns)
 
 
+def store_flight_facts(staged: DataFrame, carriers: DataFrame, target: str) -> DataFrame:
+    """Enrich staged rows and replace the flight fact table at ``target`` with them; returns it, read back."""
+    write_partitioned(enrich_flights(staged, carriers, by_month=True), target, spread=False)
+    return read_flight_facts(staged.sparkSession, target)
+
+
 def read_flight_facts(spark: SparkSession, target: str) -> DataFrame:
     """The stored fact table with its columns in model order."""
     from flightmart.plans.flights import FLIGHT_FACT_COLUMNS
@@ -88,8 +98,7 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, carrier_codes: DataFram
     root = out_dir.rstrip("/")
     facts_path = f"{root}/flights_data"
     spark.createDataFrame([], LOG_SCHEMA).write.mode("overwrite").parquet(f"{root}/delivery_log")
-    write_partitioned(enrich_flights(raw, carrier_lookup(carrier_codes)), facts_path)
-    facts = read_flight_facts(spark, facts_path)
+    facts = store_flight_facts(raw, carrier_lookup(carrier_codes), facts_path)
     core = materialize(core_flights(stg_flights(facts), airport_codes), "core_flights", "table", f"{root}/core_flights", "flight_month")
     outputs = {"enrich_flights_load": facts, "core_flights": core} | store_marts(spark, root, airport_codes)
     return spark.createDataFrame([(name, df.count()) for name, df in outputs.items()], "table_name string, num_rows bigint")

@@ -164,3 +164,12 @@ def test_folders_are_written_while_a_task_still_reads(spark, scratch_dir):
     assert sorted(tuple(r) for r in stored.groupBy("year").count().collect()) == [(0, 66667), (1, 66667), (2, 66666), (3, 1)]
     write_folders(spark.sql("SELECT true AS found, 1 AS year"), target, "year", only_found=True)
     assert sorted(tuple(r) for r in spark.read.parquet(target).groupBy("year").count().collect()) == [(0, 66667), (1, 1), (2, 66666), (3, 1)]
+
+
+def test_derived_columns_are_added_after_rows_are_spread_by_month(spark, tiny_dir):
+    facts = enrich_flights(common.flight_records(spark, tiny_dir), carrier_lookup(common.carrier_codes(spark, tiny_dir)), by_month=True)
+    plan = facts._jdf.queryExecution().optimizedPlan().toString()
+    spread = plan[plan.index("RepartitionByExpression"):]
+    assert "AS DepTimeFormatted" in plan and "AS DepTimeFormatted" not in spread
+    plain = enrich_flights(common.flight_records(spark, tiny_dir), carrier_lookup(common.carrier_codes(spark, tiny_dir)))
+    assert facts.exceptAll(plain).isEmpty() and facts.count() == plain.count()
