@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.joins import checked_broadcast
 from flightmart.plans.flights import FLIGHT_FACT_COLUMNS, core_flights, enrich_flights, stg_flights
-from flightmart.plans.warehouse import LOG_SCHEMA, materialize, read_flight_facts, store_marts, write_partitioned
+from flightmart.plans.warehouse import LOG_SCHEMA, materialize, read_flight_facts, store_flight_facts, store_marts, write_partitioned
 from flightmart.sources.deliveries import overlong_records, read_flight_files
+from flightmart.sources.folders import write_folders
 from flightmart.sources.staging import backfill_years
 
 
@@ -30,14 +31,13 @@ def core_flights_from_files(spark: SparkSession, files: DataFrame, carriers: Dat
     materialize(overlong_records(files), "quarantine", target=f"{out_dir}/quarantine")
     records = read_flight_files(files).drop("file_id", "file_name")
     staged = backfill_years(spark, records, f"{out_dir}/staged", *(years if years[0] is not None else (0, 0)))
-    write_partitioned(enrich_flights(staged, carriers), f"{out_dir}/flights_data")
-    facts = read_flight_facts(spark, f"{out_dir}/flights_data")
+    facts = store_flight_facts(staged, carriers, f"{out_dir}/flights_data")
     return materialize(core_flights(stg_flights(facts), airports), "core_flights", target=f"{out_dir}/core_flights")
 
 
 def replace_months(rows: DataFrame, target: str, month: str) -> None:
     """Put whole months in place; the table's other months keep their files."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(month).parquet(target)
+    write_folders(rows, target, month, only_found=True)
 
 
 class Warehouse:
