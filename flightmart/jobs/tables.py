@@ -74,7 +74,8 @@ FLIGHT_IDENTITY = ["Year", "Month", "DayofMonth", "UniqueCarrier", "FlightNum",
 def deduplicate_flight_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One raw record per scheduled flight: a row from the latest yearly file that carries it."""
     raw = common.flight_records(spark, tables_dir)
-    return tables.deduplicate(raw, FLIGHT_IDENTITY, [F.col("file_year").desc()])
+    # Few flights are delivered twice, so sorting records to thin them out before the shuffle would only cost memory and disk.
+    return tables.deduplicate(raw.repartition(*FLIGHT_IDENTITY), FLIGHT_IDENTITY, [F.col("file_year").desc()])
 
 
 def carrier_column_values(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -106,3 +106,10 @@ def test_deduplicate_flight_records_on_repeated_rows(spark, odd_dir):
     assert (out["file_year"].values == latest.loc[got_key].values).all()
     whole = set(map(tuple, raw.astype(str).values))
     assert all(tuple(r) in whole for r in out[list(raw.columns)].astype(str).values)
+
+
+def test_flight_records_are_not_sorted_before_the_shuffle(spark, tiny_dir):
+    from flightmart.jobs.tables import deduplicate_flight_records
+
+    plan = deduplicate_flight_records(spark, tiny_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Exchange") == 1 and "Limit" not in plan[plan.index("Exchange"):] and "Sort" not in plan[plan.index("Exchange"):]
