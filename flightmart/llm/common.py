@@ -6,8 +6,6 @@ and executors share, so that a lost executor costs a re-read and no recomputatio
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightmart.session import checkpoint_dir
+from flightmart.session import new_folder, stored
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,24 +25,6 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """Path of a new folder in the shared checkpoint folder, deleted when the session's JVM ends."""
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files.mkdirs(target)
-    files.deleteOnExit(target)
-    return path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df``, computed once, written as Parquet to the shared folder and read back."""
-    path = os.path.join(new_folder(df.sparkSession, name), "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(df: DataFrame, key: str, order: list[str | Column], size: str) -> DataFrame:
     """Add ``rank`` and ``before`` to each row: how many rows, and how much ``size``, precede it within its key.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flightmart.functions import clock_hour, clock_minute, round_to_long
 from flightmart.operators.joins import checked_broadcast
 from flightmart.plans.flights import valid_times
+from flightmart.session import stored
 
 DAY = 24 * 60
 #: Minutes in a bin of departures that connecting flights are looked up in.
@@ -36,10 +37,11 @@ def hub_connections(core: DataFrame, least: int = 45, most: int = 180) -> DataFr
     the first arrived.  Flights without a date or a delay are left out; repeated flights count each time.
     """
     clock = lambda time: F.hour(time) * 60 + F.minute(time)
-    flown = core.where("flight_date is not null and dep_delay is not null and arr_delay is not null").select(
+    # Stored, as both sides of the join read it: the core table is computed once, and a few narrow columns of it are kept.
+    flown = stored(core.where("flight_date is not null and dep_delay is not null and arr_delay is not null").select(
         "origin", "destination", "dep_delay", "arr_delay", clock("arr_time").alias("arr_clock"),
         planned_departure(F.col("flight_date"), clock("dep_time"), F.col("dep_delay")).alias("planned_departure"),
-    ).withColumn("departure", F.col("planned_departure") + F.col("dep_delay")).withColumn("arrival", next_at_clock(F.col("departure"), F.col("arr_clock")))
+    ), "flown").withColumn("departure", F.col("planned_departure") + F.col("dep_delay")).withColumn("arrival", next_at_clock(F.col("departure"), F.col("arr_clock")))
     # Flights of a route at the same minutes are joined once, so pairs grow with the routes and minutes, not with the rows.
     arriving = flown.groupBy("origin", F.col("destination").alias("hub"), "arrival", (F.col("arrival") - F.col("arr_delay")).alias("planned_arrival")).agg(
         F.count("*").alias("arriving"))

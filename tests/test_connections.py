@@ -41,3 +41,19 @@ def test_delay_comes_from_the_last_arrival_within_a_day(spark):
     assert {tuple(r) for r in delay_carried_over(flights, planes).collect()} == {
         ("A", 2, 0, 0, 0), ("B", 1, 1, 20, 20), ("C", 1, 1, 70, 50), ("D", 2, 0, 9, 0)}
     assert delay_carried_over(flights.limit(0), planes).count() == 0
+
+
+def test_connections_compute_their_flights_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    core = spark.createDataFrame(
+        [("A", "H", dt.date(2001, 5, 1), dt.datetime(2001, 5, 1, 8), dt.datetime(2001, 5, 1, 9), 0, 0),
+         ("H", "B", dt.date(2001, 5, 1), dt.datetime(2001, 5, 1, 10), dt.datetime(2001, 5, 1, 11), 0, 0)],
+        "origin string, destination string, flight_date date, dep_time timestamp_ntz, arr_time timestamp_ntz, dep_delay long, arr_delay long")
+    assert [tuple(r) for r in hub_connections(core.mapInPandas(count, core.schema)).collect()] == [("A", "H", "B", 1, 0)]
+    assert read.value == 2
