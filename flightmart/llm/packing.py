@@ -36,7 +36,7 @@ IS_PLAIN = r"\A[ \n]?[^\s\v\x{85}\p{Z}]+\z"
 #: All white space, by the tokenizers' notion of it.
 SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"]
 #: Characters encoded at a time; a longer text goes alone.
-SLICE = 8_000_000
+SLICE = 2_000_000
 
 
 def byte_letters() -> dict[str, int]:
