@@ -2,7 +2,8 @@
 
 A word starts as a doubly linked list of its letters.  A priority queue holds the rank of every adjacent pair that the
 vocabulary merges; the best one is merged, its new neighbours are queued, and entries whose symbols have changed since are skipped when
-they come up.  A word of n letters takes n log n steps, however long it is.  Every distinct word of a task is merged once.
+they come up.  A word of n letters takes n log n steps, however long it is.  A task remembers the words it met last, as packed ids, so
+that its memory stays the same however many distinct words it meets.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,70 +25,98 @@ from tokenizers import Tokenizer
 
 from flightmart.llm.common import slices, table
 
-#: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Distinct words whose ids a task remembers, those met last; of the pieces that words are split into, twice as many.
+REMEMBERED = 150_000
+#: Characters, or ids, that a task works on at a time; a longer text goes alone.
+AT_ONCE = 2_000_000
+
+
+def byte_pair_file(setup: str) -> dict:
+    """The parsed content of a ``tokenizers`` file, if it is a plain byte-pair model without a decoder."""
+    parts = json.loads(setup)
+    model = parts["model"]
+    if model["type"] != "BPE" or parts["decoder"] or any(model.get(k) for k in ("continuing_subword_prefix", "unk_token", "dropout", "ignore_merges")):
+        raise ValueError("the tokenizer is no plain byte-pair model")
+    return parts
+
+
+def token_strings(setup: str) -> pa.Array:
+    """The string of every token of a ``tokenizers`` file, by id."""
+    parts = byte_pair_file(setup)
+    names = {i: word for word, i in parts["model"]["vocab"].items()} | {t["id"]: t["content"] for t in parts["added_tokens"]}
+    return pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
+
+
+def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
+    """Merge neighbouring symbols, the lowest rank first and of equal ones the leftmost, until no pair is left to merge.
+
+    ``merges`` has the rank and the new symbol of each pair.
+    """
+    known = merges.get
+    queue = [(found[0], i, pair, found[1]) for i, pair in enumerate(zip(symbols, symbols[1:])) if (found := known(pair))]
+    if not queue:
+        return symbols
+    heapq.heapify(queue)
+    pop, push = heapq.heappop, heapq.heappush
+    before, after = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
+    while queue:
+        _, i, pair, merged = pop(queue)
+        j = after[i]
+        if j < 0 or (symbols[i], symbols[j]) != pair:
+            continue
+        symbols[i], symbols[j] = merged, -1
+        left, right = before[i], after[j]
+        after[i] = right
+        if right >= 0:
+            before[right] = i
+            if found := known(pair := (merged, symbols[right])):
+                push(queue, (found[0], i, pair, found[1]))
+        if left >= 0 and (found := known(pair := (symbols[left], merged))):
+            push(queue, (found[0], left, pair, found[1]))
+    return [s for s in symbols if s >= 0]
 
 
 class PairMerger:
-    """Ids of texts by the byte-pair model of a ``tokenizers`` file, and texts of ids; both equal that library's results.
+    """Ids of texts by the byte-pair model of a ``tokenizers`` file; they equal that library's.
 
     ``setup`` is the file's content.  Its normaliser and its rule for splitting texts are applied by the library; the model's merges are applied here.
     """
 
     def __init__(self, setup: str) -> None:
-        parts, library = json.loads(setup), Tokenizer.from_str(setup)
+        parts, library = byte_pair_file(setup), Tokenizer.from_str(setup)
         model = parts["model"]
-        if model["type"] != "BPE" or parts["decoder"] or any(model.get(k) for k in ("continuing_subword_prefix", "unk_token", "dropout", "ignore_merges")):
-            raise ValueError("the tokenizer is no plain byte-pair model")
         if any(t[option] for t in parts["added_tokens"] for option in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError("the tokenizer has added tokens that depend on what stands beside them")
-        self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
-        self._vocabulary, self._end = model["vocab"], model["end_of_word_suffix"] or ""
-        self._merges: dict[tuple[int, int], tuple[int, int]] = {}
+        normalize, split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        vocabulary, end = model["vocab"], model["end_of_word_suffix"] or ""
+        merges: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, (left, right) in enumerate(m if isinstance(m, list) else m.split(" ") for m in model["merges"]):
-            self._merges[self._vocabulary[left], self._vocabulary[right]] = rank, self._vocabulary[left + right]
-        self._added = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self._borders = re.compile("(" + "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) + ")") if self._added else None
-        names = {i: word for word, i in (self._vocabulary | self._added).items()}
-        self._names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
-        self._known: dict[str, list[int]] = {}
-        self._pieces: dict[str, list[int]] = {}
+            merges[vocabulary[left], vocabulary[right]] = rank, vocabulary[left + right]
+        added = {t["content"]: array("i", [t["id"]]).tobytes() for t in parts["added_tokens"]}
+        borders = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
+
+        # These don't refer to the merger, so that what they remember is freed together with it.
+        @lru_cache(2 * REMEMBERED)
+        def piece_ids(piece: str) -> bytes:
+            letters = [*map(vocabulary.get, piece[:-1]), vocabulary.get(piece[-1] + end)]
+            return array("i", merge([c for c in letters if c is not None], merges)).tobytes()
+
+        @lru_cache(REMEMBERED)
+        def word_ids(word: str) -> bytes:
+            """Ids of a text without ASCII white space, four bytes each."""
+            ids: list[bytes] = []
+            for i, part in enumerate(borders.split(word) if borders else [word]):
+                if i % 2:
+                    ids.append(added[part])
+                elif part:
+                    ids += [piece_ids(piece) for piece, _ in split(normalize(part))]
+            return b"".join(ids)
+
+        self._merges, self._word_ids = merges, word_ids
 
     def merge(self, symbols: list[int]) -> list[int]:
-        """Merge neighbouring symbols, the lowest rank first and of equal ones the leftmost, until no pair is left to merge."""
-        merges, pairs = self._merges.get, zip(symbols, symbols[1:])
-        queue = [(found[0], i, pair) for i, pair in enumerate(pairs) if (found := merges(pair))]
-        if not queue:
-            return symbols
-        heapq.heapify(queue)
-        before, after = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
-        while queue:
-            _, i, pair = heapq.heappop(queue)
-            j = after[i]
-            if j < 0 or (symbols[i], symbols[j]) != pair:
-                continue
-            symbols[i], symbols[j], after[i] = merges(pair)[1], -1, after[j]
-            if after[i] >= 0:
-                before[after[i]] = i
-            for left, right in ((before[i], i), (i, after[i])):
-                if left >= 0 and right >= 0 and (found := merges((symbols[left], symbols[right]))):
-                    heapq.heappush(queue, (found[0], left, (symbols[left], symbols[right])))
-        return [s for s in symbols if s >= 0]
-
-    def _word_ids(self, word: str) -> list[int]:
-        """Ids of a text without ASCII white space."""
-        ids: list[int] = []
-        for i, part in enumerate(self._borders.split(word) if self._borders else [word]):
-            if i % 2:
-                ids.append(self._added[part])
-                continue
-            for piece, _ in self._split(self._normalize(part)) if part else ():
-                found = self._pieces.get(piece)
-                if found is None:
-                    letters = [*map(self._vocabulary.get, piece[:-1]), self._vocabulary.get(piece[-1] + self._end)]
-                    found = self._pieces[piece] = self.merge([c for c in letters if c is not None])
-                ids += found
-        return ids
+        """The symbols after all merges of the model."""
+        return merge(symbols, self._merges)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text.  Texts are cut at ASCII white space, which no token holds."""
@@ -94,28 +124,21 @@ class PairMerger:
             texts = pc.replace_substring(texts, space, " ")
         parts = pc.split_pattern(texts, " ")
         words = parts.flatten().dictionary_encode()
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-            self._pieces.clear()
-        found = []
-        for word in words.dictionary.to_pylist():
-            ids = self._known.get(word)
-            if ids is None:
-                ids = self._known[word] = self._word_ids(word)
-            found.append(ids)
-        lengths = np.array([*map(len, found)], np.int64)
+        found = [self._word_ids(word) for word in words.dictionary.to_pylist()]
+        lengths = np.array([*map(len, found)], np.int64) // 4
         start, place = np.cumsum(lengths) - lengths, words.indices.to_numpy()
         each = lengths[place] if len(found) else np.zeros(0, np.int64)
         ends = np.append(0, np.cumsum(each))
-        ids = np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())
+        ids = np.frombuffer(b"".join(found), np.int32)
         if len(place):
             ids = ids[np.repeat(start[place] - ends[:-1], each) + np.arange(ends[-1])]
         return pa.ListArray.from_arrays(pa.array(ends[parts.offsets.to_numpy() - parts.offsets[0].as_py()], pa.int32()), pa.array(ids, pa.int32()))
 
-    def decode(self, ids: pa.Array) -> pa.Array:
-        """The text of each list of ids: its tokens' strings, with a space between them."""
-        offsets = ids.offsets.to_numpy()
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), self._names.take(ids.flatten())), " ")
+
+def decode(ids: pa.Array, names: pa.Array) -> pa.Array:
+    """The text of each list of ids: its tokens' strings, with a space between them."""
+    offsets = ids.offsets.to_numpy()
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), names.take(ids.flatten())), " ")
 
 
 def encode_texts(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,7 +153,7 @@ def encode_texts(documents: DataFrame, tokenizer: str, id_col: str = "doc_id", t
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = PairMerger(setup)
         for batch in batches:
-            for first, rows in slices(pc.utf8_length(batch["text"]).to_numpy(zero_copy_only=False)):
+            for first, rows in slices(pc.utf8_length(batch["text"]).to_numpy(zero_copy_only=False), AT_ONCE):
                 part = batch.slice(first, rows)
                 ids = merger.encode(part["text"].cast(pa.large_string()))
                 yield pa.RecordBatch.from_arrays([part["id"], ids], ["id", "ids"])
@@ -147,14 +170,13 @@ def decode_ids(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_c
     the text shows what a model sees and not the original.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        setup = file.read()
+        names = token_strings(file.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merger = PairMerger(setup)
         for batch in batches:
-            for first, rows in slices(pc.list_value_length(batch["ids"]).to_numpy(zero_copy_only=False)):
+            for first, rows in slices(pc.list_value_length(batch["ids"]).to_numpy(zero_copy_only=False), AT_ONCE):
                 part = batch.slice(first, rows)
-                yield pa.RecordBatch.from_arrays([part["id"], part["ids"], merger.decode(part["ids"])], ["id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([part["id"], part["ids"], decode(part["ids"], names)], ["id", "ids", "text"])
 
     kind = dict(encoded.dtypes)[id_col]
     rows = encoded.select(F.col(id_col).alias("id"), F.coalesce(F.col(ids_col), F.array().cast("array<int>")).alias("ids"))

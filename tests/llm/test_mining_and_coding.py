@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flightmart.llm import collocations as mining
+from flightmart.llm import bpe, collocations as mining
 from flightmart.llm.bpe import PairMerger, decode_ids, encode_texts
 from flightmart.llm.conversations import repair_conversations, repair_report
 
@@ -114,6 +115,21 @@ def test_merging_takes_the_lowest_rank_first():
     assert merger.encode(pa.array([], pa.large_string())).to_pylist() == []
 
 
+def test_memory_does_not_grow_with_distinct_words(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 1000)
+    with open(VOCABULARY, encoding="utf-8") as file:
+        merger = PairMerger(file.read())
+    letters = str.maketrans("0123456789", "etaoinshrd")
+    texts = pa.array([" ".join(str(i).translate(letters) for i in range(40_000))], pa.large_string())
+    tracemalloc.start()
+    try:
+        ids = merger.encode(texts)
+        del ids
+        assert tracemalloc.get_traced_memory()[0] < 3_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def cheapest_repair(rows):
     """Cost, audit and text of the best of all edits, kept per last role as whole strings."""
     after = lambda role: "a" if role == "u" else "u"
