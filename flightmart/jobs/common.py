@@ -12,12 +12,13 @@ from flightmart.sources.files import read_parquet_table
 
 
 class BuiltTables(str):
-    """A folder of raw tables whose fact and core tables are built already.
+    """A folder of raw tables whose fact table, staging view and core table are built already.
 
-    Jobs take it in place of the folder's path and then read the two tables instead of computing them.
+    Jobs take it in place of the folder's path and then read the three instead of computing them.
     """
 
     facts: DataFrame
+    staged: DataFrame
     core: DataFrame
 
 
@@ -50,6 +51,8 @@ def flights_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staged_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    if isinstance(tables_dir, BuiltTables):
+        return tables_dir.staged
     return stg_flights(flights_data(spark, tables_dir))
 
 

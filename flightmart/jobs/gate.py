@@ -53,12 +53,13 @@ def run_checks(spark: SparkSession, checks: dict[str, Callable[[], DataFrame]],
 def warehouse_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the sixteen checks over the flight tables and report how many failures each has.
 
-    The fact and core tables are built and stored once, and all checks read them there.
+    The fact table, the staging view and the core table are built and stored once, and all checks read them there.
     """
     root = common.job_dir(spark, "warehouse_quality_gate")
     tables = common.BuiltTables(tables_dir)
     tables.facts = materialize(common.flights_data(spark, tables_dir), "facts", target=f"{root}/flights_data")
-    tables.core = materialize(core_flights(stg_flights(tables.facts), common.airport_codes(spark, tables_dir)), "core", target=f"{root}/core_flights")
+    tables.staged = materialize(stg_flights(tables.facts), "staged", target=f"{root}/stg_flights")
+    tables.core = materialize(core_flights(tables.staged, common.airport_codes(spark, tables_dir)), "core", target=f"{root}/core_flights")
     return run_checks(spark, {name: lambda check=check: check(spark, tables) for name, check in CHECKS.items()}, FAILURES, f"{root}/checks")
 
 

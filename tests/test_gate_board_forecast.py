@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from flightmart.jobs import common, forecasts
+from flightmart.jobs import common, forecasts, quality
 from flightmart.jobs.gate import run_checks
 from flightmart.plans import forecast
 from flightmart.plans.flights import carrier_lookup, core_flights, enrich_flights, stg_flights
@@ -26,6 +26,12 @@ def test_a_check_that_cannot_run_does_not_stop_the_others(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "three")).count() == 3
 
 
+def test_checks_read_the_stored_staging_view(spark, tmp_path):
+    tables = common.BuiltTables(tmp_path)
+    tables.staged = spark.createDataFrame([(-11,), (-10,), (301,), (None,)], "dep_delay long")
+    assert sorted(r.dep_delay for r in quality.check_accepted_range(spark, tables).collect()) == [-11, 301]
+
+
 @pytest.fixture(scope="module")
 def lookups(spark, tiny_dir):
     return carrier_lookup(common.carrier_codes(spark, tiny_dir)), common.airport_codes(spark, tiny_dir)
