@@ -45,12 +45,10 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     # The outer form keeps the optimiser from adding a filter on the array, which would compute every step anew for each word.
     windows = with_words(documents).withColumn("starts", F.array_compact(starts)).select("id", F.explode_outer(
         F.transform("starts", lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice("words", i + 1, WINDOW)).alias("hash")))).alias("window")).select("id", "window.*")
-    # Id and start as one number, whose minimum hash aggregation can hold.
-    step = F.lit(10**9).cast("decimal(10,0)")
-    position = F.col("id").cast("decimal(20,0)") * step + F.col("start")
-    repeated = stored(windows.groupBy("hash").agg(F.count("*").alias("n"), F.min(position).alias("first")).filter("n > 1 and hash is not null").drop("n"), "repeated")
-    later = windows.join(repeated, "hash").filter(position != F.col("first")).withColumn("first_id", F.floor(F.col("first") / step).cast("long")).withColumn(
-        "first_start", (F.col("first") - F.col("first_id").cast("decimal(20,0)") * step).cast("int"))
+    # One shuffle brings equal windows together in order of their place, so that texts are cut and hashed once.
+    same = Window.partitionBy("hash").orderBy("id", "start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = windows.filter("hash is not null").withColumns({"first_id": F.first("id").over(same), "first_start": F.first("start").over(same)}).filter(
+        "id != first_id or start != first_start")
     # A window that overlaps its own first occurrence is a part of it.
     later = later.withColumn("shift", F.col("start") - F.col("first_start")).filter((F.col("id") != F.col("first_id")) | (F.col("shift") >= WINDOW))
     along = Window.partitionBy("id", "first_id", "shift").orderBy("start")

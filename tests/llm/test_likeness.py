@@ -11,7 +11,7 @@ from flightmart.llm.embeddings import embedding_links
 from flightmart.llm.fingerprints import fingerprint_documents
 from flightmart.llm.near_duplicates import BLOCK, shingles, similar_groups, word_hashes
 from flightmart.llm.quality import quality_scores
-from flightmart.llm.repeated_lines import remove_repeated_passages
+from flightmart.llm.repeated_lines import remove_repeated_passages, repeated_passages
 from flightmart.llm.toxicity import TermAutomaton, toxicity_scores
 
 
@@ -74,6 +74,19 @@ def test_repeated_passages_stay_once_and_the_rest_is_untouched(spark, words):
     assert remove_repeated_passages(table.limit(0)).count() == 0
 
 
+def test_texts_are_read_once_to_find_passages(spark, words):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    passage = " ".join(words[:60])
+    table = spark.createDataFrame([(i, passage) for i in range(20)], "id long, text string").withColumn("text", F.udf(counted, "string").asNondeterministic()("text"))
+    assert repeated_passages(table).count() == 19
+    assert read.value == 20
+
+
 def test_lines_that_never_stood_together_before_stay(spark, words):
     draw = random.Random(12)
     lines = [" ".join(draw.choice(words) for _ in range(7)) + ",\n" for _ in range(300)]
