@@ -19,6 +19,8 @@ LEAST = 150
 WINDOW = 25
 #: Of this many words one starts a window.
 SPARSE = 4
+#: Hexadecimal digits of a word's hash.
+DIGITS = 16
 #: Marks word ends while a text is cut, which is far faster than a pattern; where it stands in a text already, a word ends too.
 CUT = "\x01"
 #: Characters of scripts that put no spaces between words; each counts as a word.
@@ -27,7 +29,8 @@ UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\
 
 def with_words(texts: DataFrame) -> DataFrame:
     """Add ``words``, each with the white space after it; joined they give the column ``text``."""
-    marked = F.when(F.col("text").rlike(UNSPACED), F.regexp_replace("text", UNSPACED, "$0" + CUT)).otherwise(F.col("text"))
+    unspaced = (F.octet_length("text") > F.char_length("text")) & F.col("text").rlike(UNSPACED)
+    marked = F.when(unspaced, F.regexp_replace("text", UNSPACED, "$0" + CUT)).otherwise(F.col("text"))
     for space in " \n":
         marked = F.replace(marked, F.lit(space), F.lit(space + CUT))
     for space in " \n":
@@ -40,11 +43,18 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 
     Words count from 0.  What other rows of a document cover is left out, so that rows grow with the text only, however often it repeats itself.
     """
-    last = F.size("words") - WINDOW
-    starts = F.transform("words", lambda w, i: F.when((i <= last) & ((i == 0) | (i == last) | (F.pmod(F.xxhash64(w), F.lit(SPARSE)) == 0)), i))
+    hashed = with_words(documents).select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    last = F.size("hashes") - WINDOW
+    starts = F.array_compact(F.transform("hashes", lambda h, i: F.when((i <= last) & ((i == 0) | (i == last) | (F.pmod(h, F.lit(SPARSE)) == 0)), i)))
+    # With the sign bit set, a hash has DIGITS digits.  A window is then a piece of one binary value, hashed at once instead of word by word.
+    digits = F.array_join(F.transform("hashes", lambda h: F.hex(h.bitwiseOR(F.lit(-2**63)))), "").cast("binary")
+
+    def hashed_windows(digits):
+        return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(F.substring(digits, i * DIGITS + 1, F.lit(WINDOW * DIGITS))).alias("hash")))
+
+    # As an array's only element the digits are passed on by reference; a column would be copied for each window.
     # The outer form keeps the optimiser from adding a filter on the array, which would compute every step anew for each word.
-    windows = with_words(documents).withColumn("starts", F.array_compact(starts)).select("id", F.explode_outer(
-        F.transform("starts", lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice("words", i + 1, WINDOW)).alias("hash")))).alias("window")).select("id", "window.*")
+    windows = hashed.select("id", F.explode_outer(F.element_at(F.transform(F.array(digits), hashed_windows), 1)).alias("window")).select("id", "window.*")
     # One shuffle brings equal windows together in order of their place, so that texts are cut and hashed once.
     same = Window.partitionBy("hash").orderBy("id", "start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     later = windows.filter("hash is not null").withColumns({"first_id": F.first("id").over(same), "first_start": F.first("start").over(same)}).filter(
@@ -67,15 +77,16 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
 def with_first_words(passages: DataFrame, documents: DataFrame) -> DataFrame:
     """Rows (id, spans): the passages of each document as an array of (start, lead, n, known).
 
-    known holds the words of the first occurrence with up to WINDOW more on each side, ``lead`` of them before it.
+    known holds the words of the first occurrence with up to WINDOW more on each side, ``lead`` of them before it, as one string with CUT between them.
+    It is stored before it is gathered by document, so that the shuffles on both sides of that need not lie on disk together.
     """
     passages = stored(passages.withColumn("lead", F.least("start", "first_start", F.lit(WINDOW))).withColumn(
         "from", F.col("first_start") - F.col("lead")).withColumn("length", F.col("lead") + F.col("n") + WINDOW), "passages")
     wanted = passages.select("first_id", "from", "length").distinct().groupBy("first_id").agg(F.collect_list(F.struct("from", "length")).alias("wanted"))
     firsts = with_words(documents.join(wanted, F.col("id") == F.col("first_id"))).select("first_id", F.explode_outer(F.transform(
-        "wanted", lambda w: F.struct(w["from"].alias("from"), w.length.alias("length"), F.slice("words", w["from"] + 1, w.length).alias("known")))).alias("first"))
-    firsts = firsts.select("first_id", "first.*").distinct()
-    return passages.join(firsts, ["first_id", "from", "length"]).groupBy("id").agg(F.collect_list(F.struct("start", "lead", "n", "known")).alias("spans"))
+        "wanted", lambda w: F.struct(w["from"].alias("from"), w.length.alias("length"), F.array_join(F.slice("words", w["from"] + 1, w.length), CUT).alias("known")))).alias("first"))
+    known = stored(passages.join(firsts.select("first_id", "first.*"), ["first_id", "from", "length"]).select("id", "start", "lead", "n", "known"), "known")
+    return known.groupBy("id").agg(F.collect_set(F.struct("start", "lead", "n", "known")).alias("spans"))
 
 
 def remove_repeated_passages(documents: DataFrame, least: int = LEAST) -> DataFrame:
@@ -93,8 +104,9 @@ def remove_repeated_passages(documents: DataFrame, least: int = LEAST) -> DataFr
     bare = lambda word: F.btrim(word, F.lit(" \n\r\t"))
 
     def agreement(s):
-        own = F.slice("words", s.start - s.lead + 1, F.size(s.known))
-        return F.struct(s.start.alias("start"), s.lead.alias("lead"), s.n.alias("n"), F.zip_with(s.known, own, lambda a, b: F.coalesce(bare(a) == bare(b), F.lit(False))).alias("same"))
+        own = F.slice("words", s.start - s.lead + 1, s.lead + s.n + WINDOW)
+        same = F.zip_with(F.split(s.known, CUT), own, lambda a, b: F.coalesce((a == b) | (bare(a) == bare(b)), F.lit(False)))
+        return F.struct(s.start.alias("start"), s.lead.alias("lead"), s.n.alias("n"), same.alias("same"))
 
     def agreeing(s):
         """First word and the one after the last, as far as both texts agree around the passage's start."""

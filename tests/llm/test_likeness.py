@@ -87,6 +87,21 @@ def test_texts_are_read_once_to_find_passages(spark, words):
     assert read.value == 20
 
 
+def test_texts_are_moved_once_while_passages_are_removed(spark, words):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    passage = " ".join(words[:60])
+    table = spark.createDataFrame([(i, passage) for i in range(20)], "doc_id long, text string").withColumn("text", F.udf(counted, "string").asNondeterministic()("text"))
+    left = remove_repeated_passages(table)
+    before = read.value
+    assert sorted(map(tuple, left.collect())) == [(0, passage)] + [(i, "") for i in range(1, 20)]
+    assert read.value - before == 20
+
+
 def test_lines_that_never_stood_together_before_stay(spark, words):
     draw = random.Random(12)
     lines = [" ".join(draw.choice(words) for _ in range(7)) + ",\n" for _ in range(300)]
