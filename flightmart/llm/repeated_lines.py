@@ -45,7 +45,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     hashed = with_words(documents).select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     last = F.size("hashes") - WINDOW
-    starts = F.array_compact(F.transform("hashes", lambda h, i: F.when((i <= last) & ((i == 0) | (i == last) | (F.pmod(h, F.lit(SPARSE)) == 0)), i)))
+    starts = F.array_compact(F.transform("hashes", lambda h, i: F.when(((F.pmod(h, F.lit(SPARSE)) == 0) | (i == 0) | (i == last)) & (i <= last), i)))
     # With the sign bit set, a hash has DIGITS digits.  A window is then a piece of one binary value, hashed at once instead of word by word.
     digits = F.array_join(F.transform("hashes", lambda h: F.hex(h.bitwiseOR(F.lit(-2**63)))), "").cast("binary")
 
